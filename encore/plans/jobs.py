@@ -15,7 +15,8 @@ from encore import operators as op
 from encore.params import DEFAULTS
 from encore.plans import reports
 from encore.plans.shared import run_folder
-from encore.sources import conform_saved_favorites, load, table_path
+from encore import sources
+from encore.sources import load, table_path
 
 
 def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _saved_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conform_saved_favorites(load(spark, tables_dir, "fav_genre_saved"))
+    return sources.conform_saved_favorites(load(spark, tables_dir, "fav_genre_saved"))
 
 
 def _saved_night(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def favorite_song_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.favorite_song_per_user(_plays(spark, tables_dir))
 
 
-def conform_saved_favorites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def conform_saved_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _saved_favorites(spark, tables_dir)
 
 
