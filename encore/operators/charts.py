@@ -16,7 +16,7 @@ MIN_TOP_BIN = 13
 SPINE_ROWS_PER_PARTITION = 4_000_000
 
 
-def _spine(spark, name: str, size: int, dtype: str) -> DataFrame:
+def spine(spark, name: str, size: int, dtype: str) -> DataFrame:
     """Integers ``0..size-1`` as column ``name``, spread over enough partitions."""
     parts = max(1, -(-size // SPINE_ROWS_PER_PARTITION))
     return spark.range(0, size, 1, parts).select(F.col("id").cast(dtype).alias(name))
@@ -25,7 +25,7 @@ def _spine(spark, name: str, size: int, dtype: str) -> DataFrame:
 def hourly_histogram(listens: DataFrame) -> DataFrame:
     """Plays with a valid time per hour of day; always 24 rows, zero-filled."""
     counts = timed_listens(listens).groupBy("hour").agg(F.count("*").alias("listens"))
-    hours = _spine(listens.sparkSession, "hour", 24, "int")
+    hours = spine(listens.sparkSession, "hour", 24, "int")
     # Both sides hold at most 24 rows, so broadcasting the counts is bounded.
     return (
         hours.join(F.broadcast(counts), "hour", "left")
@@ -46,7 +46,7 @@ def unit_histogram(values: DataFrame, column: str, label: str = "users") -> Data
     )
     largest = values.agg(F.max(column)).first()[0]
     top = max(MIN_TOP_BIN, int(largest) if largest is not None else 0)
-    bins = _spine(values.sparkSession, column, top + 1, "bigint")
+    bins = spine(values.sparkSession, column, top + 1, "bigint")
     return (
         bins.join(counts, column, "left")
         .select(column, F.coalesce(label, F.lit(0).cast("bigint")).alias(label))
@@ -64,7 +64,7 @@ def tenth_histogram(rows: DataFrame, numerator: str, denominator: str) -> DataFr
     counts = rows.groupBy(tenth_bucket(numerator, denominator).alias("bucket")).agg(
         F.count("*").alias("users")
     )
-    buckets = _spine(rows.sparkSession, "bucket", 10, "int")
+    buckets = spine(rows.sparkSession, "bucket", 10, "int")
     return (
         buckets.join(F.broadcast(counts), "bucket", "left")
         .select("bucket", F.coalesce("users", F.lit(0).cast("bigint")).alias("users"))
