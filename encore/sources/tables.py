@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from encore.sources import schemas
@@ -18,22 +19,29 @@ def read_table(
 ) -> DataFrame:
     """Read one table with a declared schema; no inference pass.
 
-    Parquet is the default.  ``fmt="csv"`` reads headered CSV, where an empty
-    field is NULL and the header must name the declared columns.  A missing
-    path fails here, when the DataFrame is created, before any job runs, on any
-    file system Spark can reach.
+    Parquet is the default.  ``fmt="csv"`` reads headered CSV: columns are
+    matched by header name, whatever their order, and cast to the declared
+    types; a value that does not fit its type, or an empty field, is NULL, and
+    a declared column the files lack (such as ``received_at`` in older logs) is
+    NULL throughout.  A missing path fails here, when the DataFrame is
+    created, before any job runs, on any file system Spark can reach.
     """
-    reader = spark.read.schema(schema)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return (
-            reader.option("header", True)
-            .option("enforceSchema", False)
+        raw = (
+            spark.read.option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
             .csv(path)
         )
+        return raw.select(
+            [
+                (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in raw.columns
+                 else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in schema.fields
+            ]
+        )
     raise ValueError(f"unsupported table format {fmt!r}")
 
 
