@@ -6,6 +6,13 @@ read with :mod:`encore.sources`.  Nothing here collects rows, creates sessions
 or changes settings, except where a function documents one small action.
 """
 
+from encore.operators.activity import (
+    genre_counts_of,
+    night_profile_of,
+    night_stats_of,
+    play_activity,
+    song_stats_of,
+)
 from encore.operators.approx import (
     approx_song_duration_median,
     approx_song_listeners,
@@ -62,6 +69,7 @@ from encore.operators.songs import (
     avg_listen_time_per_song,
     song_listener_counts,
     song_night_share,
+    song_skip_rates,
     song_stats,
     with_title_artist,
 )
@@ -79,6 +87,7 @@ from encore.operators.taste import (
     loyalty_by_top_genre,
     loyalty_from_counts,
     loyalty_from_favorites,
+    loyalty_from_totals,
     plays_per_user_song,
     top_songs_per_genre,
     user_favorite_genres,

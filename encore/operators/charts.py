@@ -37,14 +37,18 @@ def hourly_histogram(listens: DataFrame) -> DataFrame:
 def unit_histogram(values: DataFrame, column: str, label: str = "users") -> DataFrame:
     """Rows per integer value of ``column``, in unit bins from 0 to max(13, largest value).
 
-    Empty bins give 0.  The largest value is fetched first (one small job); the
-    bins are then generated across partitions, since their number grows with
-    the largest count.
+    Empty bins give 0.  The counts per value (at most one row per distinct
+    value) are computed first and, when the session has a checkpoint folder,
+    checkpointed there, so the input is aggregated once; the largest value is
+    read from them and the bins are generated across partitions, since their
+    number grows with the largest count.
     """
     counts = values.groupBy(F.col(column).cast("bigint").alias(column)).agg(
         F.count("*").alias(label)
     )
-    largest = values.agg(F.max(column)).first()[0]
+    if values.sparkSession.sparkContext.getCheckpointDir():
+        counts = counts.checkpoint()
+    largest = counts.agg(F.max(column)).first()[0]
     top = max(MIN_TOP_BIN, int(largest) if largest is not None else 0)
     bins = spine(values.sparkSession, column, top + 1, "bigint")
     return (

@@ -73,3 +73,26 @@ def song_listener_counts(listens: DataFrame) -> DataFrame:
         .groupBy("song_id")
         .agg(F.count("*").alias("plays"), F.countDistinct("user_id").alias("listeners"))
     )
+
+
+# Plays shorter than this many seconds count as skips.
+SKIP_SECONDS = 30
+
+
+def song_skip_rates(listens: DataFrame, skip_seconds: int = SKIP_SECONDS) -> DataFrame:
+    """Per non-null song id: plays with a usable duration, skips among them and the skip share.
+
+    A usable duration is known and not negative; a skip is a usable play
+    shorter than ``skip_seconds``.  Songs without a usable duration get a share
+    of 0.0.
+    """
+    usable = F.col("duration_sec") >= 0
+    return (
+        listens.where(F.col("song_id").isNotNull())
+        .groupBy("song_id")
+        .agg(
+            F.count_if(usable).alias("timed_plays"),
+            F.count_if(usable & (F.col("duration_sec") < skip_seconds)).alias("skips"),
+        )
+        .withColumn("skip_share", ratio_or_zero("skips", "timed_plays"))
+    )

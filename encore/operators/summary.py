@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import ratio, ratio_or_zero
 from encore.params import DEFAULTS
-from encore.operators.catalog import weighted, with_catalog
-from encore.operators.prepare import with_play_hour
+from encore.operators.activity import genre_counts_of, play_activity
 from encore.operators.taste import favorites_from_counts
 
 
@@ -22,31 +21,19 @@ def user_listening_summary(
     genre with its plays, and loyalty (favourite plays / enriched plays).
 
     One scan of the log counts plays per (user, song) with their valid and
-    night parts; activity is summed from those counts and the genre counts come
-    from joining them to the catalog, so both halves share one shuffle.
+    night parts (:func:`encore.operators.activity.play_activity`); the totals are
+    summed from those counts and the genre counts come from joining them to the
+    catalog, so both halves share one shuffle.
     """
-    per_user_song = (
-        with_play_hour(listens, start, end)
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "song_id")
-        .agg(
-            F.count("*").alias("n"),
-            F.count("ts").alias("valid_n"),
-            F.count_if(F.col("is_night")).alias("night_n"),
-        )
-    )
-    activity = per_user_song.groupBy("user_id").agg(
+    activity = play_activity(listens, start, end).where(F.col("user_id").isNotNull())
+    totals = activity.groupBy("user_id").agg(
         F.sum("n").alias("total_plays"),
         F.sum("valid_n").alias("valid_plays"),
         F.sum("night_n").alias("night_plays"),
     )
-    genre_counts = (
-        with_catalog(per_user_song.select("user_id", "song_id", "n"), tracks, "genre")
-        .groupBy("user_id", "genre")
-        .agg(F.sum(weighted("n")).alias("plays"))
-    )
+    genre_counts = genre_counts_of(activity, tracks)
     favorites = favorites_from_counts(genre_counts)
-    return activity.join(favorites, "user_id", "left").select(
+    return totals.join(favorites, "user_id", "left").select(
         "user_id",
         "total_plays",
         "valid_plays",

@@ -98,6 +98,12 @@ def loyalty_from_favorites(favorites: DataFrame, listens: DataFrame) -> DataFram
         .groupBy("user_id")
         .agg(F.count("*").alias("valid_total"))
     )
+    return loyalty_from_totals(favorites, totals)
+
+
+def loyalty_from_totals(favorites: DataFrame, totals: DataFrame) -> DataFrame:
+    """Rebuilt loyalty from saved favourites and per-user valid play totals
+    (``user_id, valid_total``), as in :func:`loyalty_from_favorites`."""
     joined = favorites.join(totals, "user_id", "left")
     total = F.coalesce(F.col("valid_total"), F.lit(0).cast("bigint"))
     return joined.select(
@@ -263,6 +269,7 @@ __all__ = [
     "loyalty_by_top_genre",
     "loyalty_from_counts",
     "loyalty_from_favorites",
+    "loyalty_from_totals",
     "plays_per_user_song",
     "top_songs_per_genre",
     "user_favorite_genres",

@@ -153,6 +153,10 @@ def song_night_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.song_night_share(_plays(spark, tables_dir))
 
 
+def song_skip_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return op.song_skip_rates(_plays(spark, tables_dir))
+
+
 def song_listener_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.song_listener_counts(_plays(spark, tables_dir))
 
@@ -225,9 +229,10 @@ def top_night_owls_from_saved(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def loyalty_vs_night(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return op.loyalty_vs_night(
-        genre_loyalty_scores(spark, tables_dir), user_night_profile(spark, tables_dir)
-    )
+    """Loyalty and night share both derive from one aggregate of the log."""
+    activity = op.play_activity(_plays(spark, tables_dir))
+    scores = op.loyalty_from_counts(op.genre_counts_of(activity, _catalog(spark, tables_dir)))
+    return op.loyalty_vs_night(scores, op.night_profile_of(activity))
 
 
 def loyalty_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

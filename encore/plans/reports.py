@@ -4,31 +4,29 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import (
-    avg_listen_time_per_song,
-    dataset_counts,
     favorites_from_counts,
     hourly_histogram,
     loyal_users,
     loyalty_from_counts,
-    loyalty_from_favorites,
+    loyalty_from_totals,
     loyalty_vs_night,
     night_count_histogram,
     night_owls_by_count,
     night_owls_by_proportion,
-    night_stats,
     proportions_from_stats,
     top_night_owls,
-    user_genre_counts,
     user_night_profile,
-    warn_bad_timestamps,
     with_play_hour,
+    with_title_artist,
 )
+from encore.operators.activity import genre_counts_of, night_stats_of, play_activity, song_stats_of
 from encore.operators.prepare import LISTEN_COLUMNS
 from encore.params import DEFAULTS, AnalysisParams
 from encore.sources import conform_saved_favorites, read_table, schemas, write_csv, write_parquet
@@ -75,15 +73,23 @@ def analysis_results(
 def write_results(spark: SparkSession, results: dict[str, DataFrame], out_root: str, label: str) -> DataFrame:
     """Write each result as a headered CSV folder under ``out_root``; return rows written.
 
-    Each result is persisted while it is written and counted, so it is
-    computed once; a lost executor only recomputes its lost blocks.
+    The results are independent, so their jobs are submitted concurrently and
+    share the cluster's cores.  Each result is persisted while it is written
+    and counted, so it is computed once; a lost executor only recomputes its
+    lost blocks.
     """
-    written = []
-    for name, df in results.items():
+
+    def write_one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        write_csv(kept, os.path.join(out_root, name))
-        written.append((name, kept.count()))
-        kept.unpersist()
+        try:
+            write_csv(kept, os.path.join(out_root, name))
+            return name, kept.count()
+        finally:
+            kept.unpersist()
+
+    with ThreadPoolExecutor(max_workers=max(1, len(results))) as pool:
+        written = list(pool.map(write_one, results.items()))
     return spark.createDataFrame(written, f"{label} string, rows bigint")
 
 
@@ -104,21 +110,25 @@ def analysis_report(
     """
     listens = read_table(spark, listens_path, schemas.LISTENS, fmt)
     tracks = read_table(spark, tracks_path, schemas.TRACKS, fmt)
-    sizes = dataset_counts(listens, tracks).first()
-    print(f"Loaded {sizes['total_logs']} plays and {sizes['total_songs']} catalog rows.")
-
-    genre_counts = user_genre_counts(listens, tracks).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = night_stats(listens, params.night_start, params.night_end).persist(
+    # The log is scanned once: every result derives from its per (user, song) counts.
+    activity = play_activity(listens, params.night_start, params.night_end).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
+        plays = activity.agg(F.sum("n")).first()[0] or 0
+        print(f"Loaded {plays} plays and {tracks.count()} catalog rows.")
+        song_table = with_title_artist(song_stats_of(activity), tracks).orderBy(
+            F.desc("play_count"),
+            F.asc_nulls_first("song_id"),
+            F.asc_nulls_first("title"),
+            F.asc_nulls_first("artist"),
+        )
         results = analysis_results(
-            genre_counts, stats, avg_listen_time_per_song(listens, tracks), params
+            genre_counts_of(activity, tracks), night_stats_of(activity), song_table, params
         )
         return write_results(spark, results, out_root, "folder")
     finally:
-        genre_counts.unpersist()
-        stats.unpersist()
+        activity.unpersist()
 
 
 def chart_data_report(
@@ -136,14 +146,22 @@ def chart_data_report(
     rebuilt from it and the valid plays of the log.
     """
     listens = read_table(spark, listens_path, schemas.LISTENS, fmt)
-    warn_bad_timestamps(listens)
+    hours = hourly_histogram(listens).persist(StorageLevel.MEMORY_AND_DISK)
     profile = user_night_profile(listens, params.night_start, params.night_end).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        loyalty = loyalty_from_favorites(conform_saved_favorites(favorites), listens)
+        # Plays without a valid time are those missing from the 24 hourly bins.
+        timed = hours.agg(F.sum("listens")).first()[0] or 0
+        bad = listens.count() - timed
+        if bad:
+            log.warning("%d plays have a missing or unparsable timestamp", bad)
+            print(f"Warning: {bad} plays have a missing or unparsable timestamp.")
+        # Valid plays per user are the profile's totals; no second pass over the log.
+        totals = profile.select("user_id", F.col("total_play_count").alias("valid_total"))
+        loyalty = loyalty_from_totals(conform_saved_favorites(favorites), totals)
         charts = {
-            "hour_of_day_histogram": hourly_histogram(listens),
+            "hour_of_day_histogram": hours,
             "night_play_count_histogram": night_count_histogram(profile),
             f"top_{params.top_night_owls}_night_owls": top_night_owls(
                 profile, params.top_night_owls
@@ -153,6 +171,7 @@ def chart_data_report(
         return write_results(spark, charts, out_root, "chart")
     finally:
         profile.unpersist()
+        hours.unpersist()
 
 
 def clean_listens(
