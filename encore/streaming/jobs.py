@@ -358,9 +358,11 @@ def start_hourly_window_counts(
     There is no watermark: a play counts in its own hour however late it
     arrives.  The state holds one row per hour of play time, 24 per day.
     """
+    # A tumbling window over the zone-less play time keeps wall-clock hours as
+    # written in any session time zone (unlike truncating through a zoned type).
     windows = (
         timed_listens(plays)
-        .groupBy(F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("window_start"))
+        .groupBy(F.window("ts", "1 hour").getField("start").alias("window_start"))
         .agg(F.count("*").alias("plays"))
     )
     table = _table(out_root, "hourly_windows", ["window_start"], HOUR_WINDOWS)

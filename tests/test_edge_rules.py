@@ -187,3 +187,19 @@ def test_night_window_must_not_wrap(tables):
     plays, _ = tables
     with pytest.raises(ValueError):
         op.night_plays(plays, 22, 4)
+
+
+
+def test_hour_windows_keep_wall_clock_in_any_zone(spark):
+    import datetime as dt
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-03-09 02:30:00",)], "t string")
+        start = df.select(
+            F.window(F.col("t").cast("timestamp_ntz"), "1 hour").getField("start").alias("w")
+        ).first()["w"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert start == dt.datetime(2025, 3, 9, 2, 0)
