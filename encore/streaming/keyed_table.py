@@ -19,6 +19,12 @@ def null_safe_match(left: str, right: str, keys: list[str]) -> Column:
     )
 
 
+# Every this many micro-batches a keyed table stores a full snapshot, so reads
+# only go back to the last snapshot instead of the first batch.
+COMPACT_EVERY = 10
+SNAPSHOTS = "_snapshots"
+
+
 class KeyedTable:
     """A table holding the latest row per key, stored as upserts per micro-batch.
 
@@ -28,27 +34,67 @@ class KeyedTable:
     Reading keeps, per key, the row of the highest batch id; NULL key values are
     keys like any other.  ``read(before=id)`` gives the table as it stood before
     batch ``id``, which is what a replayed batch must merge into.
+
+    Every ``compact_every`` batches the batch's folder holds the whole table
+    instead of just its changes, and the batch id is recorded in
+    ``<path>/_snapshots``; reads then start from the last snapshot, so their
+    cost stays proportional to the table plus recent changes, not to the whole
+    history.
     """
 
-    def __init__(self, path: str, keys: list[str], schema: StructType):
+    def __init__(
+        self, path: str, keys: list[str], schema: StructType, compact_every: int = COMPACT_EVERY
+    ):
         self.path = path
         self.keys = list(keys)
         self.schema = schema
         self.values = [f.name for f in schema.fields if f.name not in self.keys]
+        self.compact_every = compact_every
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={int(batch_id)}"
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Write the new rows of changed keys as micro-batch ``batch_id``."""
-        rows.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.path}/{BATCH}={int(batch_id)}"
+        columns = [f.name for f in self.schema.fields]
+        rows = rows.select(columns)
+        batch_id = int(batch_id)
+        if not (self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0):
+            rows.write.mode("overwrite").parquet(self._folder(batch_id))
+            return
+        spark = rows.sparkSession
+        previous = self.read(spark, before=batch_id).alias("p")
+        unchanged = previous.join(
+            rows.select(*self.keys).alias("k"), null_safe_match("p", "k", self.keys), "left_anti"
         )
+        unchanged.select(columns).unionByName(rows).write.mode("overwrite").parquet(
+            self._folder(batch_id)
+        )
+        marker = spark.createDataFrame([(batch_id,)], StructType([StructField(BATCH, LongType())]))
+        marker.write.mode("append").parquet(f"{self.path}/{SNAPSHOTS}")
 
-    def changes(self, spark: SparkSession) -> DataFrame:
-        """Every upserted row with its batch id; empty before the first batch."""
+    def _last_snapshot(self, spark: SparkSession, before: int | None) -> int | None:
+        try:
+            marks = spark.read.parquet(f"{self.path}/{SNAPSHOTS}")
+        except AnalysisException:
+            return None
+        if before is not None:
+            marks = marks.where(F.col(BATCH) < before)
+        return marks.agg(F.max(BATCH)).first()[0]
+
+    def changes(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Upserted rows with their batch id since the last snapshot (before ``before``)."""
         stored = StructType(self.schema.fields + [StructField(BATCH, LongType(), True)])
         try:
-            return spark.read.schema(stored).parquet(self.path)
+            changes = spark.read.schema(stored).parquet(self.path)
         except AnalysisException:
             return spark.createDataFrame([], stored)
+        start = self._last_snapshot(spark, before)
+        if start is not None:
+            changes = changes.where(F.col(BATCH) >= start)
+        if before is not None:
+            changes = changes.where(F.col(BATCH) < before)
+        return changes
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The latest row per key, optionally as it stood before batch ``before``.
@@ -56,9 +102,7 @@ class KeyedTable:
         Keys are combined with a map-side partial aggregate, so a key changed in
         many batches never gathers its history in one task.
         """
-        changes = self.changes(spark)
-        if before is not None:
-            changes = changes.where(F.col(BATCH) < before)
+        changes = self.changes(spark, before)
         if not self.values:
             return changes.select(*self.keys).distinct()
         latest = F.max_by(F.struct(*self.values), F.col(BATCH)).alias("latest")
