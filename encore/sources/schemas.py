@@ -58,8 +58,8 @@ INPUTS = {
     "night_owl_saved": NIGHT_OWL_SAVED,
 }
 
-# Results written by the batch analysis; names and column order are the
-# compatibility contract of the output folders.
+# Results written by the batch analysis; readers of the output folders rely on
+# these names and this column order.
 USER_FAVORITE_GENRES = _schema(
     ("user_id", StringType()), ("genre", StringType()), ("plays", LongType())
 )
