@@ -7,8 +7,9 @@ table the query maintains.  Exactly-once results rest on two things:
 
 * the query's checkpoint records which files each micro-batch read, and the
   running counts live in Spark's state store, versioned per micro-batch;
-* every write of a micro-batch goes to a folder named by its batch id and
-  replaces it, so a batch replayed after a failure rewrites the same rows.
+* every write of a micro-batch goes to a new folder and is then recorded in a
+  commit log; readers see the last committed attempt of each batch, so a batch
+  replayed after a failure replaces its earlier attempt and no file is deleted.
 
 Counts with no row-level ordering (per user and genre, per song, per hour, ...)
 are streaming aggregations in update mode; their changed rows are upserted into
@@ -22,7 +23,6 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +43,14 @@ from encore.operators.prepare import LISTEN_COLUMNS, timed_listens, with_play_ho
 from encore.params import DEFAULTS, AnalysisParams
 from encore.plans.reports import analysis_results, write_results
 from encore.sources import schemas
-from encore.streaming.keyed_table import BATCH, KeyedTable, add_counts, null_safe_match
+from encore.streaming.keyed_table import (
+    BATCH,
+    KeyedTable,
+    add_counts,
+    null_safe_match,
+    read_batches,
+    write_batch,
+)
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -102,16 +109,8 @@ def _table(out_root: str, name: str, keys: list[str], schema: StructType) -> Key
 
 
 def _batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows appended per micro-batch under ``path``, without the batch id."""
-    stored = StructType(schema.fields + [StructField(BATCH, LongType(), True)])
-    try:
-        return spark.read.schema(stored).parquet(path).drop(BATCH)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={int(batch_id)}")
+    """All rows of the committed micro-batches under ``path``, without the batch id."""
+    return read_batches(spark, path, schema).drop(BATCH)
 
 
 # Ingest
@@ -127,12 +126,12 @@ def start_clean_listens(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = with_play_hour(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        _write_batch(
+        write_batch(
             checked.where(F.col("ts").isNotNull()).select(*LISTEN_COLUMNS, "ts", "hour"),
             valid_path,
             batch_id,
         )
-        _write_batch(
+        write_batch(
             checked.where(F.col("ts").isNull()).select(*LISTEN_COLUMNS), quarantine_path, batch_id
         )
         checked.unpersist()
@@ -310,7 +309,7 @@ def start_night_owl_alerts(
             F.col("rank") <= minimum
         )
         alerts = ranked.join(crossing, "user_id").where(F.col("rank") == F.col("needed"))
-        _write_batch(alerts.select("user_id", F.col("received_at").alias("alert_at")), alerts_path, batch_id)
+        write_batch(alerts.select("user_id", F.col("received_at").alias("alert_at")), alerts_path, batch_id)
         merged.unpersist()
         night.unpersist()
 

@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+COMMITS = "_commits"
+COMMIT_SCHEMA = StructType(
+    [
+        StructField(BATCH, LongType()),
+        StructField(ATTEMPT, StringType()),
+        StructField("committed_ns", LongType()),
+        StructField("snapshot", BooleanType()),
+    ]
+)
+# Every this many micro-batches a keyed table stores a full snapshot, so reads
+# only go back to the last snapshot instead of the first batch.
+COMPACT_EVERY = 10
 
 
 def null_safe_match(left: str, right: str, keys: list[str]) -> Column:
@@ -19,27 +34,74 @@ def null_safe_match(left: str, right: str, keys: list[str]) -> Column:
     )
 
 
-# Every this many micro-batches a keyed table stores a full snapshot, so reads
-# only go back to the last snapshot instead of the first batch.
-COMPACT_EVERY = 10
-SNAPSHOTS = "_snapshots"
+def write_batch(df: DataFrame, path: str, batch_id: int, snapshot: bool = False) -> None:
+    """Add ``df`` as micro-batch ``batch_id`` of the batch log at ``path``.
+
+    Every attempt writes a folder of its own, ``<path>/batch_id=<id>/attempt=<uuid>``,
+    and only then appends a row to ``<path>/_commits``.  Readers see, per batch,
+    the last committed attempt: an attempt cut short by a failure is never
+    seen, and a batch replayed after a restart replaces the earlier attempt
+    without any file being deleted.
+    """
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{path}/{BATCH}={int(batch_id)}/{ATTEMPT}={attempt}")
+    commit = [(int(batch_id), attempt, time.time_ns(), bool(snapshot))]
+    df.sparkSession.createDataFrame(commit, COMMIT_SCHEMA).write.mode("append").parquet(
+        f"{path}/{COMMITS}"
+    )
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/{COMMITS}")
+    except AnalysisException:
+        return None
+    return commits.groupBy(BATCH).agg(
+        F.max_by(F.struct(ATTEMPT, "snapshot"), "committed_ns").alias("last")
+    ).select(BATCH, F.col("last").getField(ATTEMPT).alias(ATTEMPT), F.col("last").getField("snapshot").alias("snapshot"))
+
+
+def read_batches(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    before: int | None = None,
+    since: int | None = None,
+) -> DataFrame:
+    """Rows of the committed micro-batches at ``path`` with their ``batch_id``.
+
+    ``since`` and ``before`` bound the batch ids (inclusive and exclusive) and
+    prune folders before anything is read.
+    """
+    stored = StructType(
+        schema.fields + [StructField(BATCH, LongType(), True), StructField(ATTEMPT, StringType(), True)]
+    )
+    commits = _commits(spark, path)
+    if commits is None:
+        return spark.createDataFrame([], stored).drop(ATTEMPT)
+    data = spark.read.schema(stored).parquet(path)
+    for bound in (since, before):
+        if bound is None:
+            continue
+        keep = (F.col(BATCH) >= bound) if bound is since else (F.col(BATCH) < bound)
+        data, commits = data.where(keep), commits.where(keep)
+    return data.join(commits.select(BATCH, ATTEMPT), [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 class KeyedTable:
     """A table holding the latest row per key, stored as upserts per micro-batch.
 
-    Each micro-batch writes the new full rows of the keys it changed into its own
-    folder ``<path>/batch_id=<id>``, replacing that folder when the batch is
-    replayed after a failure, so a restart neither loses nor repeats changes.
-    Reading keeps, per key, the row of the highest batch id; NULL key values are
-    keys like any other.  ``read(before=id)`` gives the table as it stood before
-    batch ``id``, which is what a replayed batch must merge into.
-
-    Every ``compact_every`` batches the batch's folder holds the whole table
-    instead of just its changes, and the batch id is recorded in
-    ``<path>/_snapshots``; reads then start from the last snapshot, so their
-    cost stays proportional to the table plus recent changes, not to the whole
-    history.
+    Each micro-batch adds the new full rows of the keys it changed as one batch
+    of a batch log (see :func:`write_batch`), so a restart neither loses nor
+    repeats changes and nothing is ever deleted.  Reading keeps, per key, the
+    row of the highest batch id; NULL key values are keys like any other.
+    ``read(before=id)`` gives the table as it stood before batch ``id``, which
+    is what a replayed batch must merge into.
+
+    Every ``compact_every`` batches the batch holds the whole table instead of
+    just its changes and is committed as a snapshot; reads start from the last
+    snapshot, so their cost stays proportional to the table plus recent
+    changes, not to the whole history.
     """
 
     def __init__(
@@ -51,50 +113,33 @@ class KeyedTable:
         self.values = [f.name for f in schema.fields if f.name not in self.keys]
         self.compact_every = compact_every
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH}={int(batch_id)}"
-
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Write the new rows of changed keys as micro-batch ``batch_id``."""
         columns = [f.name for f in self.schema.fields]
         rows = rows.select(columns)
         batch_id = int(batch_id)
         if not (self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0):
-            rows.write.mode("overwrite").parquet(self._folder(batch_id))
+            write_batch(rows, self.path, batch_id)
             return
-        spark = rows.sparkSession
-        previous = self.read(spark, before=batch_id).alias("p")
+        previous = self.read(rows.sparkSession, before=batch_id).alias("p")
         unchanged = previous.join(
             rows.select(*self.keys).alias("k"), null_safe_match("p", "k", self.keys), "left_anti"
         )
-        unchanged.select(columns).unionByName(rows).write.mode("overwrite").parquet(
-            self._folder(batch_id)
-        )
-        marker = spark.createDataFrame([(batch_id,)], StructType([StructField(BATCH, LongType())]))
-        marker.write.mode("append").parquet(f"{self.path}/{SNAPSHOTS}")
+        write_batch(unchanged.select(columns).unionByName(rows), self.path, batch_id, snapshot=True)
 
     def _last_snapshot(self, spark: SparkSession, before: int | None) -> int | None:
-        try:
-            marks = spark.read.parquet(f"{self.path}/{SNAPSHOTS}")
-        except AnalysisException:
+        commits = _commits(spark, self.path)
+        if commits is None:
             return None
+        snapshots = commits.where(F.col("snapshot"))
         if before is not None:
-            marks = marks.where(F.col(BATCH) < before)
-        return marks.agg(F.max(BATCH)).first()[0]
+            snapshots = snapshots.where(F.col(BATCH) < before)
+        return snapshots.agg(F.max(BATCH)).first()[0]
 
     def changes(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Upserted rows with their batch id since the last snapshot (before ``before``)."""
-        stored = StructType(self.schema.fields + [StructField(BATCH, LongType(), True)])
-        try:
-            changes = spark.read.schema(stored).parquet(self.path)
-        except AnalysisException:
-            return spark.createDataFrame([], stored)
-        start = self._last_snapshot(spark, before)
-        if start is not None:
-            changes = changes.where(F.col(BATCH) >= start)
-        if before is not None:
-            changes = changes.where(F.col(BATCH) < before)
-        return changes
+        """Committed rows with their batch id, from the last snapshot before ``before``."""
+        since = self._last_snapshot(spark, before)
+        return read_batches(spark, self.path, self.schema, before=before, since=since)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The latest row per key, optionally as it stood before batch ``before``.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -32,6 +33,8 @@ def test_upserts_replays_and_compaction(spark):
     before_three = {r["k"]: r["v"] for r in table.read(spark, before=3).collect()}
     assert before_three == {"a": 3, None: 5, "b": 2}
     assert table.changes(spark).select("batch_id").distinct().count() == 2
+    # Replays added attempts instead of replacing files: each batch has two folders.
+    assert len(glob.glob(os.path.join(table.path, "batch_id=0", "attempt=*"))) == 2
 
 
 def test_add_counts_merges_null_keys(spark):
