@@ -443,7 +443,16 @@ def start_incremental_report(
             previous = table.read(spark, before=batch_id)
             table.upsert(add_counts(previous, delta, table.keys, sums), batch_id)
         rows.unpersist()
-        write_results(spark, incremental_results(spark, out_root, tracks, params), results_root, "folder")
+        # Each aggregate is read once per batch and shared by the results derived from it.
+        current = [
+            t.read(spark).persist(StorageLevel.MEMORY_AND_DISK)
+            for t in (genre_table, song_table, night_table)
+        ]
+        try:
+            write_results(spark, results_from_aggregates(*current, tracks, params), results_root, "folder")
+        finally:
+            for table in current:
+                table.unpersist()
 
     return _start(plays, handle, checkpoint, trigger, "append")
 
@@ -452,9 +461,23 @@ def incremental_results(
     spark: SparkSession, out_root: str, tracks: DataFrame, params: AnalysisParams = DEFAULTS
 ) -> dict[str, DataFrame]:
     """The six analysis results computed from the maintained aggregates."""
-    genre_counts = _table(out_root, "agg_user_genre", ["user_id", "genre"], GENRE_COUNTS).read(spark)
-    sums = _table(out_root, "agg_song", ["song_id"], SONG_SUMS).read(spark)
-    stats = _table(out_root, "agg_user_night", ["user_id"], NIGHT_STATS).read(spark)
+    return results_from_aggregates(
+        _table(out_root, "agg_user_genre", ["user_id", "genre"], GENRE_COUNTS).read(spark),
+        _table(out_root, "agg_song", ["song_id"], SONG_SUMS).read(spark),
+        _table(out_root, "agg_user_night", ["user_id"], NIGHT_STATS).read(spark),
+        tracks,
+        params,
+    )
+
+
+def results_from_aggregates(
+    genre_counts: DataFrame,
+    sums: DataFrame,
+    stats: DataFrame,
+    tracks: DataFrame,
+    params: AnalysisParams = DEFAULTS,
+) -> dict[str, DataFrame]:
+    """The six analysis results from per (user, genre) counts, per-song sums and per-user night stats."""
     song_stats = sums.select(
         "song_id",
         F.try_divide(F.col("duration_sum"), F.col("duration_n").cast("double")).alias(

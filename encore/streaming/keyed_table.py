@@ -128,6 +128,8 @@ class KeyedTable:
         write_batch(unchanged.select(columns).unionByName(rows), self.path, batch_id, snapshot=True)
 
     def _last_snapshot(self, spark: SparkSession, before: int | None) -> int | None:
+        if not self.compact_every or (before is not None and before <= self.compact_every):
+            return None  # no snapshot can exist yet: skip the lookup job
         commits = _commits(spark, self.path)
         if commits is None:
             return None
