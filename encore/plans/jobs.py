@@ -32,7 +32,9 @@ def _saved_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _saved_night(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return op.night_profile_from_saved(load(spark, tables_dir, "night_owl_saved"))
+    return op.night_profile_from_saved(
+        sources.conform_saved_night(load(spark, tables_dir, "night_owl_saved"))
+    )
 
 
 # Preparation and enrichment

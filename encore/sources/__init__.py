@@ -1,13 +1,19 @@
 """Declared schemas, table readers, result writers and saved-result readers."""
 
 from encore.sources import schemas
-from encore.sources.saved import conform_columns, conform_saved_favorites, read_saved_parts
+from encore.sources.saved import (
+    conform_columns,
+    conform_saved_favorites,
+    conform_saved_night,
+    read_saved_parts,
+)
 from encore.sources.sinks import write_csv, write_parquet
 from encore.sources.tables import load, read_table, table_path
 
 __all__ = [
     "conform_columns",
     "conform_saved_favorites",
+    "conform_saved_night",
     "load",
     "read_saved_parts",
     "read_table",

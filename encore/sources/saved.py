@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,6 +57,40 @@ def conform_columns(
     return df.select([F.col(chosen[c]).alias(c) for c in aliases if c in chosen])
 
 
+# A saved night table's count may be stored under any of these exact names,
+# tried in this order.
+NIGHT_COUNT_NAMES = ("night_play_count", "night_count", "night_plays", "count")
+
+
+def conform_saved_night(saved: DataFrame) -> DataFrame:
+    """Saved night table with columns ``user_id, night_plays, total_play_count,
+    night_play_proportion``.
+
+    The user column is ``user_id`` or else the first column whose name contains
+    ``user``, ignoring case; the count is taken from the first present of
+    :data:`NIGHT_COUNT_NAMES`.  The count, total and share are optional: a
+    missing one is NULL, and the repair then reads a count of 0 and derives or
+    zeroes the share.
+    """
+    users = [c for c in saved.columns if c == "user_id"] or [
+        c for c in saved.columns if "user" in c.lower()
+    ]
+    if not users:
+        raise ValueError(f"cannot find a user column among {saved.columns}")
+    count = next((c for c in NIGHT_COUNT_NAMES if c in saved.columns), None)
+
+    def optional(name: str | None, dtype: str) -> Column:
+        present = name is not None and name in saved.columns
+        return F.col(name).cast(dtype) if present else F.lit(None).cast(dtype)
+
+    return saved.select(
+        F.col(users[0]).alias("user_id"),
+        optional(count, "string").alias("night_plays"),
+        optional("total_play_count", "bigint").alias("total_play_count"),
+        optional("night_play_proportion", "double").alias("night_play_proportion"),
+    )
+
+
 def conform_saved_favorites(saved: DataFrame) -> DataFrame:
     """Saved favourites with canonical columns ``user_id, genre, plays``."""
     return conform_columns(saved, FAVORITES_ALIASES)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.functions import best_of, is_night, lenient_count, play_time, tenth_bucket
-from encore.sources import conform_columns, conform_saved_favorites
+from encore.sources import conform_columns, conform_saved_favorites, conform_saved_night
 
 
 @pytest.mark.parametrize(
@@ -102,3 +102,27 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = physical_plan(jobs.song_listener_counts(spark, sf001))
     assert "PushedFilters: [IsNotNull(song_id)]" in plan
     assert "ReadSchema: struct<user_id:string,song_id:string>" in plan
+
+
+def test_conform_saved_night_variants(spark):
+    from encore.operators import night_profile_from_saved
+
+    # Made-up saved tables with the count under different names.
+    counted = spark.createDataFrame([("a", "3", 10)], "user string, night_count string, total_play_count long")
+    row = night_profile_from_saved(conform_saved_night(counted)).first()
+    assert (row["user_id"], row["night_play_count"], row["night_play_proportion"]) == ("a", 3, 0.3)
+    bare = spark.createDataFrame([("b", 2.7)], "user_id string, count double")
+    row = night_profile_from_saved(conform_saved_night(bare)).first()
+    assert (row["night_play_count"], row["night_play_proportion"]) == (2, 0.0)
+    nothing = spark.createDataFrame([("c",)], "user_id string")
+    assert night_profile_from_saved(conform_saved_night(nothing)).first()["night_play_count"] == 0
+
+
+def test_plays_are_counted_before_meeting_the_catalog(spark, sf001):
+    from encore.plans import jobs
+
+    plan = physical_plan(jobs.genre_loyalty_scores(spark, sf001))
+    tree = plan.split("\n\n")[0].splitlines()
+    join = next(i for i, line in enumerate(tree) if "Join LeftOuter" in line)
+    assert "HashAggregate" in tree[join + 1]
+    assert "partial_count" in plan
