@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,25 @@ def catalog_copies(tracks: DataFrame, *attributes: str) -> DataFrame:
     return tracks.groupBy("song_id", *attributes).agg(F.count("*").alias("copies"))
 
 
+def partitioned_copies(tracks: DataFrame, *attributes: str, partitions: int | None = None) -> DataFrame:
+    """:func:`catalog_copies` hash-partitioned by ``song_id`` and cached.
+
+    For jobs that join the catalog again and again (every micro-batch of a
+    stream): the catalog is read and aggregated once instead of per join.  It stays
+    cached for as long as the session runs the stream; ``unpersist()`` releases
+    it.
+    """
+    copies = catalog_copies(tracks, *attributes)
+    spread = copies.repartition(partitions, "song_id") if partitions else copies.repartition("song_id")
+    return spread.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def with_copies(plays_by_song: DataFrame, copies: DataFrame, keep_unmatched: bool = True) -> DataFrame:
+    """Like :func:`with_catalog`, with catalog copies already computed (see :func:`partitioned_copies`)."""
+    joined = plays_by_song.join(copies, "song_id", "left" if keep_unmatched else "inner")
+    return joined.withColumn("copies", F.coalesce(F.col("copies"), F.lit(1).cast("bigint")))
+
+
 def with_catalog(
     plays_by_song: DataFrame, tracks: DataFrame, *attributes: str, keep_unmatched: bool = True
 ) -> DataFrame:

@@ -37,7 +37,7 @@ from pyspark.sql.types import (
 )
 
 from encore.operators import favorites_from_counts, with_title_artist
-from encore.operators.catalog import weighted, with_catalog
+from encore.operators.catalog import partitioned_copies, weighted, with_copies
 from encore.operators.charts import spine
 from encore.operators.prepare import LISTEN_COLUMNS, timed_listens, with_play_hour
 from encore.params import DEFAULTS, AnalysisParams
@@ -159,15 +159,17 @@ def start_genre_taste(
 ) -> StreamingQuery:
     """Maintain per (user, genre) enriched play counts and each user's favourite genre.
 
-    The stream joins the static catalog and counts per (user, genre) in the
-    state store.  Each micro-batch upserts the changed counts, then recomputes
+    The stream joins the static catalog -- aggregated to one row per song and
+    genre and cached once, so micro-batches do not re-read it -- and counts
+    per (user, genre) in the state store.  Each micro-batch upserts the changed counts, then recomputes
     the favourite and total of just the users it touched and upserts one row
     per changed user.
     """
+    copies = partitioned_copies(tracks, "genre")
     counts = (
-        plays.join(tracks.select("song_id", "genre"), "song_id", "left")
+        with_copies(plays, copies)
         .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("plays"))
+        .agg(F.sum("copies").alias("plays"))
     )
     counts_table = _table(out_root, "user_genre_counts", ["user_id", "genre"], GENRE_COUNTS)
     favorites_table = _table(out_root, "favorites", ["user_id"], FAVORITES)
@@ -410,6 +412,7 @@ def start_incremental_report(
     under ``<out_root>/results`` are then rewritten from the aggregates, never
     from the raw plays received so far.
     """
+    copies = partitioned_copies(tracks, "genre")
     genre_table = _table(out_root, "agg_user_genre", ["user_id", "genre"], GENRE_COUNTS)
     song_table = _table(out_root, "agg_song", ["song_id"], SONG_SUMS)
     night_table = _table(out_root, "agg_user_night", ["user_id"], NIGHT_STATS)
@@ -422,7 +425,7 @@ def start_incremental_report(
         )
         per_user_song = rows.groupBy("user_id", "song_id").agg(F.count("*").alias("n"))
         genre_delta = (
-            with_catalog(per_user_song, tracks, "genre")
+            with_copies(per_user_song, copies)
             .groupBy("user_id", "genre")
             .agg(F.sum(weighted("n")).alias("plays"))
         )
