@@ -71,6 +71,7 @@ from encore.operators.songs import (
     song_night_share,
     song_skip_rates,
     song_stats,
+    user_skip_rates,
     with_title_artist,
 )
 from encore.operators.summary import user_listening_summary
@@ -83,6 +84,7 @@ from encore.operators.taste import (
     genre_hour_matrix,
     genre_loyalty_scores,
     genre_summary,
+    genre_weekly_plays,
     loyal_users,
     loyalty_by_top_genre,
     loyalty_from_counts,

@@ -96,3 +96,20 @@ def song_skip_rates(listens: DataFrame, skip_seconds: int = SKIP_SECONDS) -> Dat
         )
         .withColumn("skip_share", ratio_or_zero("skips", "timed_plays"))
     )
+
+
+def user_skip_rates(listens: DataFrame, skip_seconds: int = SKIP_SECONDS) -> DataFrame:
+    """Per non-null user id: plays with a usable duration, skips among them and the skip share.
+
+    Same rules as :func:`song_skip_rates`, grouped by listener.
+    """
+    usable = F.col("duration_sec") >= 0
+    return (
+        listens.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.count_if(usable).alias("timed_plays"),
+            F.count_if(usable & (F.col("duration_sec") < skip_seconds)).alias("skips"),
+        )
+        .withColumn("skip_share", ratio_or_zero("skips", "timed_plays"))
+    )

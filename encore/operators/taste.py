@@ -201,6 +201,24 @@ def genre_hour_matrix(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
+def genre_weekly_plays(listens: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Enriched plays with a valid time per genre (NULL is one genre) and week.
+
+    ``week_start`` is the Monday of the play's ISO week, as written (no zone).
+    Plays are counted per song and week before meeting the catalog.
+    """
+    per_song_week = (
+        timed_listens(listens)
+        .groupBy("song_id", F.trunc(F.to_date("ts"), "week").alias("week_start"))
+        .agg(F.count("*").alias("n"))
+    )
+    return (
+        with_catalog(per_song_week, tracks, "genre")
+        .groupBy("genre", "week_start")
+        .agg(F.sum(weighted("n")).alias("plays"))
+    )
+
+
 def top_songs_per_genre(listens: DataFrame, tracks: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` songs with most enriched plays in each non-null genre, ranked 1..n.
 
@@ -265,6 +283,7 @@ __all__ = [
     "genre_hour_matrix",
     "genre_loyalty_scores",
     "genre_summary",
+    "genre_weekly_plays",
     "loyal_users",
     "loyalty_by_top_genre",
     "loyalty_from_counts",

@@ -159,6 +159,14 @@ def song_skip_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.song_skip_rates(_plays(spark, tables_dir))
 
 
+def user_skip_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return op.user_skip_rates(_plays(spark, tables_dir))
+
+
+def genre_weekly_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return op.genre_weekly_plays(_plays(spark, tables_dir), _catalog(spark, tables_dir))
+
+
 def song_listener_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.song_listener_counts(_plays(spark, tables_dir))
 
