@@ -65,6 +65,7 @@ from encore.operators.previews import (
     show_rows,
     top_rows,
 )
+from encore.operators.sessions import listening_sessions, play_gaps
 from encore.operators.songs import (
     avg_listen_time_per_song,
     song_listener_counts,

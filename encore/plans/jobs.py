@@ -167,6 +167,10 @@ def genre_weekly_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.genre_weekly_plays(_plays(spark, tables_dir), _catalog(spark, tables_dir))
 
 
+def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return op.listening_sessions(_plays(spark, tables_dir))
+
+
 def song_listener_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.song_listener_counts(_plays(spark, tables_dir))
 

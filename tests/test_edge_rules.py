@@ -203,3 +203,13 @@ def test_hour_windows_keep_wall_clock_in_any_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert start == dt.datetime(2025, 3, 9, 2, 0)
+
+
+def test_sessions_split_on_long_gaps(tables):
+    plays, _ = tables
+    got = {r["user_id"]: (r["sessions"], r["mean_session_sec"]) for r in op.listening_sessions(plays).collect()}
+    # u1 plays at 00:00:00, 04:59:59, 05:00:00 and 23:59:59: three sessions, one second in all.
+    assert got["u1"] == (3, pytest.approx(1 / 3))
+    # u2 plays twice at 12:00, then at 13:00, 14:00 and a week later: four sessions of 0 seconds.
+    assert got["u2"] == (4, 0.0)
+    assert None not in got and "u5" not in got
