@@ -126,3 +126,13 @@ def test_plays_are_counted_before_meeting_the_catalog(spark, sf001):
     join = next(i for i, line in enumerate(tree) if "Join LeftOuter" in line)
     assert "HashAggregate" in tree[join + 1]
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("name", ["genre_loyalty_scores", "night_play_proportions", "user_night_profile"])
+def test_per_user_analyses_scan_the_log_once(spark, sf001, name):
+    from encore.plans import jobs
+
+    plan = physical_plan(getattr(jobs, name)(spark, sf001))
+    details = plan.split("\n\n")[1:]
+    scanned = [d for d in details if "Scan parquet" in d.splitlines()[0]]
+    assert sum("listens.parquet" in d for d in scanned) == 1
