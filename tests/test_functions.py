@@ -133,6 +133,6 @@ def test_per_user_analyses_scan_the_log_once(spark, sf001, name):
     from encore.plans import jobs
 
     plan = physical_plan(getattr(jobs, name)(spark, sf001))
-    details = plan.split("\n\n")[1:]
+    details = [d.strip() for d in plan.split("\n\n")[1:] if d.strip()]
     scanned = [d for d in details if "Scan parquet" in d.splitlines()[0]]
     assert sum("listens.parquet" in d for d in scanned) == 1
