@@ -8,6 +8,7 @@ or changes settings, except where a function documents one small action.
 
 from encore.operators.activity import (
     genre_counts_of,
+    listener_profile_of,
     night_profile_of,
     night_stats_of,
     play_activity,
@@ -24,6 +25,7 @@ from encore.operators.charts import (
     hourly_histogram,
     loyalty_score_histogram,
     loyalty_vs_night,
+    loyalty_vs_night_of,
     night_count_histogram,
     night_share_histogram,
     top_by_count,

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions import ratio_or_zero
+from encore.functions import best_of, ratio_or_zero
 from encore.params import DEFAULTS
-from encore.operators.catalog import weighted, with_catalog
+from encore.operators.catalog import copies_with_primary, weighted, with_catalog
 from encore.operators.prepare import with_play_hour
 
 
@@ -78,3 +78,44 @@ def night_profile_of(activity: DataFrame) -> DataFrame:
             ratio_or_zero("night_play_count", "total_play_count").alias("night_play_proportion"),
         )
     )
+
+
+def listener_profile_of(activity: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per user, in one chain of aggregates over the activity counts: favourite
+    ``genre`` and its ``plays``, enriched ``total``, and the raw ``all_plays``,
+    ``valid_plays`` and ``night_plays``.
+
+    The counts meet the catalog once; genre counts are weighted by catalog
+    copies and the raw totals by the one primary catalog row of each song
+    (an unknown song counts once), so both come out of the same shuffles.
+    """
+    joined = activity.join(copies_with_primary(tracks, "genre"), "song_id", "left").select(
+        "user_id",
+        "genre",
+        "n",
+        "valid_n",
+        "night_n",
+        F.coalesce("copies", F.lit(1).cast("bigint")).alias("copies"),
+        F.coalesce("primary", F.lit(1).cast("bigint")).alias("primary"),
+    )
+    per_genre = joined.groupBy("user_id", "genre").agg(
+        F.sum(F.col("n") * F.col("copies")).alias("plays"),
+        F.sum(F.col("n") * F.col("primary")).alias("raw_n"),
+        F.sum(F.col("valid_n") * F.col("primary")).alias("raw_valid"),
+        F.sum(F.col("night_n") * F.col("primary")).alias("raw_night"),
+    )
+    return per_genre.groupBy("user_id").agg(
+        best_of("plays", "genre").alias("best"),
+        F.sum("plays").alias("total"),
+        F.sum("raw_n").alias("all_plays"),
+        F.sum("raw_valid").alias("valid_plays"),
+        F.sum("raw_night").alias("night_plays"),
+    ).select(
+        "user_id",
+        F.col("best").getField("genre").alias("genre"),
+        F.col("best").getField("plays").alias("plays"),
+        "total",
+        "all_plays",
+        "valid_plays",
+        "night_plays",
+    )

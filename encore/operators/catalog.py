@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,21 @@ def catalog_copies(tracks: DataFrame, *attributes: str) -> DataFrame:
     return tracks.groupBy("song_id", *attributes).agg(F.count("*").alias("copies"))
 
 
+def copies_with_primary(tracks: DataFrame, attribute: str) -> DataFrame:
+    """:func:`catalog_copies` of one attribute plus ``primary``: 1 on exactly one row per song.
+
+    Joining per-song counts to these rows repeats each count once per distinct
+    attribute value; weighting by ``copies`` counts enriched plays, while
+    weighting by ``primary`` counts every play once.  The ranking runs on the
+    aggregated rows, at most one per distinct value of the song, so a song
+    listed many times never gathers its catalog rows in one task.
+    """
+    first = Window.partitionBy("song_id").orderBy(F.asc_nulls_first(attribute))
+    return catalog_copies(tracks, attribute).withColumn(
+        "primary", (F.row_number().over(first) == 1).cast("bigint")
+    )
+
+
 def partitioned_copies(tracks: DataFrame, *attributes: str, partitions: int | None = None) -> DataFrame:
     """:func:`catalog_copies` hash-partitioned by ``song_id`` and cached.
 

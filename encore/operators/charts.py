@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions import tenth_bucket
+from encore.functions import ratio, tenth_bucket
+from encore.operators.activity import listener_profile_of, play_activity
 from encore.params import DEFAULTS
 from encore.operators.prepare import timed_listens
 
@@ -108,6 +109,23 @@ def loyalty_vs_night(scores: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
+def loyalty_vs_night_of(listens: DataFrame, tracks: DataFrame) -> DataFrame:
+    """:func:`loyalty_vs_night` of the genre loyalty scores and the night profile of
+    the log, computed together from one scan (see
+    :func:`encore.operators.activity.listener_profile_of`)."""
+    profile = listener_profile_of(play_activity(listens), tracks)
+    total = F.when(F.col("user_id").isNotNull(), F.col("total"))
+    share = F.when(
+        F.col("user_id").isNotNull() & (F.col("valid_plays") > 0),
+        F.col("night_plays").cast("double") / F.col("valid_plays").cast("double"),
+    )
+    return profile.select(
+        "user_id",
+        F.coalesce(ratio("plays", total), F.lit(0.0)).alias("loyalty_score"),
+        F.coalesce(share, F.lit(0.0)).alias("night_play_proportion"),
+    )
+
+
 def user_hour_profile(listens: DataFrame) -> DataFrame:
     """Valid plays per non-null user and hour of day; empty hours are absent."""
     return (

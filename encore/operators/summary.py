@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import ratio, ratio_or_zero
 from encore.params import DEFAULTS
-from encore.operators.activity import genre_counts_of, play_activity
-from encore.operators.taste import favorites_from_counts
+from encore.operators.activity import listener_profile_of, play_activity
 
 
 def user_listening_summary(
@@ -21,21 +20,15 @@ def user_listening_summary(
     genre with its plays, and loyalty (favourite plays / enriched plays).
 
     One scan of the log counts plays per (user, song) with their valid and
-    night parts (:func:`encore.operators.activity.play_activity`); the totals are
-    summed from those counts and the genre counts come from joining them to the
-    catalog, so both halves share one shuffle.
+    night parts (:func:`encore.operators.activity.play_activity`), and one chain
+    of aggregates over those counts and the catalog yields every column
+    (:func:`encore.operators.activity.listener_profile_of`).
     """
     activity = play_activity(listens, start, end).where(F.col("user_id").isNotNull())
-    totals = activity.groupBy("user_id").agg(
-        F.sum("n").alias("total_plays"),
-        F.sum("valid_n").alias("valid_plays"),
-        F.sum("night_n").alias("night_plays"),
-    )
-    genre_counts = genre_counts_of(activity, tracks)
-    favorites = favorites_from_counts(genre_counts)
-    return totals.join(favorites, "user_id", "left").select(
+    profile = listener_profile_of(activity, tracks)
+    return profile.select(
         "user_id",
-        "total_plays",
+        F.col("all_plays").alias("total_plays"),
         "valid_plays",
         "night_plays",
         ratio_or_zero("night_plays", "valid_plays").alias("night_share"),

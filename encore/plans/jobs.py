@@ -243,10 +243,8 @@ def top_night_owls_from_saved(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def loyalty_vs_night(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loyalty and night share both derive from one aggregate of the log."""
-    activity = op.play_activity(_plays(spark, tables_dir))
-    scores = op.loyalty_from_counts(op.genre_counts_of(activity, _catalog(spark, tables_dir)))
-    return op.loyalty_vs_night(scores, op.night_profile_of(activity))
+    """Loyalty and night share come from one chain of aggregates over one scan of the log."""
+    return op.loyalty_vs_night_of(_plays(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def loyalty_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
