@@ -35,6 +35,7 @@ from encore.operators.charts import (
 )
 from encore.operators.night import (
     night_owl_favorite_genres,
+    night_owl_favorite_genres_of,
     night_owls_both_rules,
     night_owls_by_count,
     night_owls_by_proportion,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import lenient_count, ratio, ratio_or_zero
 from encore.params import DEFAULTS
+from encore.operators.activity import listener_profile_of, play_activity
 from encore.operators.prepare import LISTEN_COLUMNS, timed_listens, with_play_hour
 
 
@@ -142,6 +143,20 @@ def night_profile_from_saved(saved: DataFrame) -> DataFrame:
     )
 
 
+def night_owl_favorite_genres_of(
+    listens: DataFrame,
+    tracks: DataFrame,
+    minimum: int = DEFAULTS.night_count_min,
+    start: int = DEFAULTS.night_start,
+    end: int = DEFAULTS.night_end,
+) -> DataFrame:
+    """:func:`night_owl_favorite_genres` of the log, with favourites and night
+    counts from one chain of aggregates over one scan."""
+    profile = listener_profile_of(play_activity(listens, start, end), tracks)
+    owls = profile.where(F.col("user_id").isNotNull() & (F.col("night_plays") >= minimum))
+    return owls.groupBy("genre").agg(F.count("*").alias("night_owls"))
+
+
 def night_owl_favorite_genres(
     counts: DataFrame, favorites: DataFrame, minimum: int = DEFAULTS.night_count_min
 ) -> DataFrame:

@@ -134,8 +134,10 @@ def genre_summary(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per genre: enriched plays, distinct listeners, mean listen time and fans.
 
     Fans are non-null users whose favourite is the genre (NULL matching NULL).
-    The per-(user, song) counts feed both the genre totals and the favourites,
-    so the play log is scanned and shuffled once.
+    Plays are counted per (user, song), joined to the catalog and summed per
+    (user, genre); a window over each user's genre rows -- at most one per
+    genre, so a heavy listener adds few rows -- marks the favourite, and one
+    aggregate per genre then yields every column from a single scan.
     """
     per_user_song = plays_per_user_song(listens)
     per_genre_user = (
@@ -147,27 +149,19 @@ def genre_summary(listens: DataFrame, tracks: DataFrame) -> DataFrame:
             F.sum(weighted("duration_n")).alias("duration_n"),
         )
     )
-    per_genre = per_genre_user.groupBy("genre").agg(
-        F.sum("plays").alias("plays"),
-        F.count("user_id").alias("listeners"),
-        F.try_divide(F.sum("duration_sum"), F.sum("duration_n").cast("double")).alias(
-            "avg_duration_sec"
-        ),
-    )
-    fans = (
-        favorites_from_counts(per_genre_user.select("user_id", "genre", "plays"))
-        .where(F.col("user_id").isNotNull())
-        .groupBy(F.col("genre").alias("fan_genre"))
-        .agg(F.count("*").alias("fans"))
-    )
-    return per_genre.join(
-        fans, per_genre["genre"].eqNullSafe(fans["fan_genre"]), "left"
-    ).select(
-        "genre",
-        "plays",
-        "listeners",
-        "avg_duration_sec",
-        F.coalesce(F.col("fans"), F.lit(0).cast("bigint")).alias("fans"),
+    best = F.max(F.struct("plays", "genre")).over(Window.partitionBy("user_id"))
+    is_fan = F.col("user_id").isNotNull() & (F.struct("plays", "genre") == best)
+    return (
+        per_genre_user.withColumn("fan", is_fan)
+        .groupBy("genre")
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.count("user_id").alias("listeners"),
+            F.try_divide(F.sum("duration_sum"), F.sum("duration_n").cast("double")).alias(
+                "avg_duration_sec"
+            ),
+            F.count_if("fan").alias("fans"),
+        )
     )
 
 

@@ -203,10 +203,7 @@ def night_owls_both_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def night_owl_favorite_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
-    plays, catalog = _plays(spark, tables_dir), _catalog(spark, tables_dir)
-    return op.night_owl_favorite_genres(
-        op.night_play_counts(plays), op.user_favorite_genres(plays, catalog)
-    )
+    return op.night_owl_favorite_genres_of(_plays(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def user_night_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ def test_plays_are_counted_before_meeting_the_catalog(spark, sf001):
 
 @pytest.mark.parametrize(
     "name",
-    ["genre_loyalty_scores", "night_play_proportions", "user_night_profile", "user_listening_summary", "loyalty_vs_night"],
+    ["genre_loyalty_scores", "night_play_proportions", "user_night_profile", "user_listening_summary", "loyalty_vs_night", "genre_summary", "night_owl_favorite_genres"],
 )
 def test_per_user_analyses_scan_the_log_once(spark, sf001, name):
     from encore.plans import jobs
