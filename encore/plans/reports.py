@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from encore.operators import (
     favorites_from_counts,
-    hourly_histogram,
     loyal_users,
     loyalty_from_counts,
     loyalty_from_totals,
@@ -22,11 +21,13 @@ from encore.operators import (
     night_owls_by_proportion,
     proportions_from_stats,
     top_night_owls,
-    user_night_profile,
     with_play_hour,
     with_title_artist,
 )
+from encore.functions import ratio_or_zero
 from encore.operators.activity import genre_counts_of, night_stats_of, play_activity, song_stats_of
+from encore.operators.charts import spine
+from encore.operators.prepare import timed_listens
 from encore.operators.prepare import LISTEN_COLUMNS
 from encore.params import DEFAULTS, AnalysisParams
 from encore.sources import conform_saved_favorites, read_table, schemas, write_csv, write_parquet
@@ -146,13 +147,36 @@ def chart_data_report(
     rebuilt from it and the valid plays of the log.
     """
     listens = read_table(spark, listens_path, schemas.LISTENS, fmt)
-    hours = hourly_histogram(listens).persist(StorageLevel.MEMORY_AND_DISK)
-    profile = user_night_profile(listens, params.night_start, params.night_end).persist(
-        StorageLevel.MEMORY_AND_DISK
+    # One scan: valid plays per (user, hour) feed the hour histogram and the night profile.
+    by_hour = (
+        timed_listens(listens, params.night_start, params.night_end)
+        .groupBy("user_id", "hour", "is_night")
+        .agg(F.count("*").alias("n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        # Plays without a valid time are those missing from the 24 hourly bins.
-        timed = hours.agg(F.sum("listens")).first()[0] or 0
+        hours = (
+            spine(spark, "hour", 24, "int")
+            .join(F.broadcast(by_hour.groupBy("hour").agg(F.sum("n").alias("listens"))), "hour", "left")
+            .select("hour", F.coalesce("listens", F.lit(0).cast("bigint")).alias("listens"))
+            .orderBy("hour")
+        )
+        profile = (
+            by_hour.where(F.col("user_id").isNotNull())
+            .groupBy("user_id")
+            .agg(
+                F.sum("n").alias("total_play_count"),
+                F.sum(F.when(F.col("is_night"), F.col("n")).otherwise(F.lit(0))).alias("night_play_count"),
+            )
+            .select(
+                "user_id",
+                "total_play_count",
+                "night_play_count",
+                ratio_or_zero("night_play_count", "total_play_count").alias("night_play_proportion"),
+            )
+        )
+        # Plays without a valid time are those missing from the hourly counts.
+        timed = by_hour.agg(F.sum("n")).first()[0] or 0
         bad = listens.count() - timed
         if bad:
             log.warning("%d plays have a missing or unparsable timestamp", bad)
@@ -170,8 +194,7 @@ def chart_data_report(
         }
         return write_results(spark, charts, out_root, "chart")
     finally:
-        profile.unpersist()
-        hours.unpersist()
+        by_hour.unpersist()
 
 
 def clean_listens(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from encore import operators as op
 from encore.params import AnalysisParams
 from encore.plans import ANALYSIS_FOLDERS, analysis_report, chart_data_report, clean_listens
-from encore.sources import load, read_saved_parts, schemas, table_path, write_csv
+from encore.sources import conform_saved_favorites, load, read_saved_parts, schemas, table_path, write_csv
 
 HEADERS = {
     "user_favorite_genres": "user_id,genre,plays",
@@ -115,6 +115,19 @@ def test_chart_data_report(spark, sf001):
     assert result["top_20_night_owls"] == 20
     assert result["loyalty_vs_night_scatter"] == saved.count()
     assert sorted(os.listdir(out)) == sorted(result)
+    plays = load(spark, sf001, "listens")
+    profile = op.user_night_profile(plays)
+    expected = {
+        "hour_of_day_histogram": op.hourly_histogram(plays),
+        "night_play_count_histogram": op.night_count_histogram(profile),
+        "top_20_night_owls": op.top_night_owls(profile, 20),
+        "loyalty_vs_night_scatter": op.loyalty_vs_night(
+            op.loyalty_from_favorites(conform_saved_favorites(saved), plays), profile
+        ),
+    }
+    for chart, want in expected.items():
+        written = spark.read.option("header", True).schema(want.schema).csv(os.path.join(out, chart))
+        assert sorted(written.collect()) == sorted(want.collect()), chart
 
 
 def test_clean_listens_splits_every_row_once(spark, sf001):
