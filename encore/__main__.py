@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     charts = sub.add_parser("charts", help="write the four chart-data tables")
     charts.add_argument("--listens", required=True)
     charts.add_argument("--favorites", required=True, help="saved favourites: Parquet, or a folder of CSV parts")
+    charts.add_argument("--loyalty", help="saved loyalty scores to use instead of rebuilding them (CSV parts)")
     charts.add_argument("--out", required=True)
 
     clean = sub.add_parser("clean", help="split the log into valid plays and quarantine")
@@ -80,7 +81,10 @@ def main(argv: list[str] | None = None) -> int:
             favorites = read_saved_parts(spark, args.favorites, schemas.FAV_GENRE_SAVED)
         else:
             favorites = read_table(spark, args.favorites, schemas.FAV_GENRE_SAVED)
-        result = chart_data_report(spark, args.listens, favorites, args.out, params, args.format)
+        loyalty = None
+        if args.loyalty:
+            loyalty = spark.read.option("header", True).option("recursiveFileLookup", True).csv(args.loyalty)
+        result = chart_data_report(spark, args.listens, favorites, args.out, params, args.format, loyalty)
     else:
         result = clean_listens(spark, args.listens, args.out, params, args.format)
     result.show(truncate=False)

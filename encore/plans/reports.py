@@ -30,7 +30,14 @@ from encore.operators.charts import spine
 from encore.operators.prepare import timed_listens
 from encore.operators.prepare import LISTEN_COLUMNS
 from encore.params import DEFAULTS, AnalysisParams
-from encore.sources import conform_saved_favorites, read_table, schemas, write_csv, write_parquet
+from encore.sources import (
+    conform_saved_favorites,
+    conform_saved_loyalty,
+    read_table,
+    schemas,
+    write_csv,
+    write_parquet,
+)
 
 log = logging.getLogger(__name__)
 
@@ -139,12 +146,15 @@ def chart_data_report(
     out_root: str,
     params: AnalysisParams = DEFAULTS,
     fmt: str = "parquet",
+    loyalty: DataFrame | None = None,
 ) -> DataFrame:
     """Build and write the four chart-data tables; return rows written per chart.
 
     ``favorites`` is a saved favourite-genre table in any supported column
     naming (see :func:`encore.sources.conform_saved_favorites`); loyalty is
-    rebuilt from it and the valid plays of the log.
+    rebuilt from it and the valid plays of the log, unless a saved loyalty
+    table is given (any naming accepted by
+    :func:`encore.sources.conform_saved_loyalty`), whose scores are then used.
     """
     listens = read_table(spark, listens_path, schemas.LISTENS, fmt)
     # One scan: valid plays per (user, hour) feed the hour histogram and the night profile.
@@ -182,8 +192,11 @@ def chart_data_report(
             log.warning("%d plays have a missing or unparsable timestamp", bad)
             print(f"Warning: {bad} plays have a missing or unparsable timestamp.")
         # Valid plays per user are the profile's totals; no second pass over the log.
-        totals = profile.select("user_id", F.col("total_play_count").alias("valid_total"))
-        loyalty = loyalty_from_totals(conform_saved_favorites(favorites), totals)
+        if loyalty is None:
+            totals = profile.select("user_id", F.col("total_play_count").alias("valid_total"))
+            loyalty = loyalty_from_totals(conform_saved_favorites(favorites), totals)
+        else:
+            loyalty = conform_saved_loyalty(loyalty)
         charts = {
             "hour_of_day_histogram": hours,
             "night_play_count_histogram": night_count_histogram(profile),

@@ -4,6 +4,7 @@ from encore.sources import schemas
 from encore.sources.saved import (
     conform_columns,
     conform_saved_favorites,
+    conform_saved_loyalty,
     conform_saved_night,
     read_saved_parts,
 )
@@ -13,6 +14,7 @@ from encore.sources.tables import load, read_table, table_path
 __all__ = [
     "conform_columns",
     "conform_saved_favorites",
+    "conform_saved_loyalty",
     "conform_saved_night",
     "load",
     "read_saved_parts",

@@ -91,6 +91,18 @@ def conform_saved_night(saved: DataFrame) -> DataFrame:
     )
 
 
+def conform_saved_loyalty(saved: DataFrame) -> DataFrame:
+    """Saved loyalty scores with canonical columns ``user_id, loyalty_score``.
+
+    The user column is ``user_id`` or the first column whose name contains
+    ``user``; the score is ``loyalty_score`` or the first column whose name
+    contains ``loyal`` or ``score``, ignoring case.
+    """
+    return conform_columns(saved, LOYALTY_ALIASES).withColumn(
+        "loyalty_score", F.col("loyalty_score").try_cast("double")
+    )
+
+
 def conform_saved_favorites(saved: DataFrame) -> DataFrame:
     """Saved favourites with canonical columns ``user_id, genre, plays``."""
     return conform_columns(saved, FAVORITES_ALIASES)

@@ -138,3 +138,16 @@ def test_clean_listens_splits_every_row_once(spark, sf001):
     assert valid.count() + quarantine.count() == total
     assert valid.where(F.col("ts").isNull()).count() == 0
     assert quarantine.columns == list(schemas.LISTENS.fieldNames())
+
+
+def test_chart_data_report_with_saved_loyalty(spark, sf001):
+    out = tempfile.mkdtemp(prefix="encore-charts-")
+    saved = load(spark, sf001, "fav_genre_saved")
+    # A made-up saved loyalty table with variant column names.
+    loyalty = spark.createDataFrame([("user_a", 0.5), ("user_b", 0.25)], "UserName string, LoyaltyScore string")
+    result = {r["chart"]: r["rows"] for r in chart_data_report(
+        spark, table_path(sf001, "listens"), saved, out, loyalty=loyalty
+    ).collect()}
+    assert result["loyalty_vs_night_scatter"] == 2
+    points = spark.read.option("header", True).csv(os.path.join(out, "loyalty_vs_night_scatter"))
+    assert sorted((r["user_id"], float(r["loyalty_score"])) for r in points.collect()) == [("user_a", 0.5), ("user_b", 0.25)]
