@@ -6,6 +6,8 @@ from encore.plans.reports import (
     analysis_results,
     chart_data_report,
     clean_listens,
+    read_quarantine,
+    read_valid_listens,
 )
 from encore.plans.shared import run_folder, shared_root
 
@@ -15,6 +17,8 @@ __all__ = [
     "analysis_results",
     "chart_data_report",
     "clean_listens",
+    "read_quarantine",
+    "read_valid_listens",
     "run_folder",
     "shared_root",
 ]

@@ -7,7 +7,9 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, StructField, StructType
 from pyspark.sql import functions as F
 
 from encore.operators import (
@@ -219,17 +221,37 @@ def clean_listens(
 ) -> DataFrame:
     """Ingest the raw log: keep plays with a valid time, quarantine the rest.
 
-    Writes ``valid_listens`` (columns unchanged plus ts, hour, is_night) and
-    ``quarantine`` (rows unchanged) as Parquet under ``out_root``, logs the
-    quarantined count and returns the written valid table.
+    The log is read once and written once, as Parquet under
+    ``<out_root>/checked`` split by validity (``valid=true`` and
+    ``valid=false``); :func:`read_valid_listens` and :func:`read_quarantine`
+    read the two sides.  Logs the quarantined count and returns the written
+    valid plays: columns unchanged plus ts, hour and is_night.
     """
     listens = read_table(spark, listens_path, schemas.LISTENS, fmt)
-    checked = with_play_hour(listens, params.night_start, params.night_end)
-    valid_path = os.path.join(out_root, "valid_listens")
-    quarantine_path = os.path.join(out_root, "quarantine")
-    write_parquet(checked.where(F.col("ts").isNotNull()), valid_path)
-    write_parquet(checked.where(F.col("ts").isNull()).select(*LISTEN_COLUMNS), quarantine_path)
-    quarantined = spark.read.parquet(quarantine_path).count()
+    checked = with_play_hour(listens, params.night_start, params.night_end).withColumn(
+        "valid", F.col("ts").isNotNull()
+    )
+    checked.write.mode("overwrite").partitionBy("valid").parquet(os.path.join(out_root, "checked"))
+    quarantined = read_quarantine(spark, out_root).count()
     log.warning("quarantined %d plays without a valid time", quarantined)
     print(f"Quarantined {quarantined} plays without a valid time.")
-    return spark.read.schema(schemas.VALID_LISTENS).parquet(valid_path)
+    return read_valid_listens(spark, out_root)
+
+
+def _checked_side(spark: SparkSession, out_root: str, valid: bool) -> DataFrame:
+    stored = StructType(schemas.VALID_LISTENS.fields + [StructField("valid", BooleanType(), True)])
+    path = os.path.join(out_root, "checked")
+    try:
+        return spark.read.schema(stored).parquet(path).where(F.col("valid") == F.lit(valid))
+    except AnalysisException:
+        return spark.createDataFrame([], stored)
+
+
+def read_valid_listens(spark: SparkSession, out_root: str) -> DataFrame:
+    """Valid plays written by :func:`clean_listens` under ``out_root``."""
+    return _checked_side(spark, out_root, True).drop("valid")
+
+
+def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    """Plays without a valid time written by :func:`clean_listens`, unchanged."""
+    return _checked_side(spark, out_root, False).select(*LISTEN_COLUMNS)

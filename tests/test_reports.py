@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from encore import operators as op
 from encore.params import AnalysisParams
-from encore.plans import ANALYSIS_FOLDERS, analysis_report, chart_data_report, clean_listens
+from encore.plans import ANALYSIS_FOLDERS, analysis_report, chart_data_report, clean_listens, read_quarantine
 from encore.sources import conform_saved_favorites, load, read_saved_parts, schemas, table_path, write_csv
 
 HEADERS = {
@@ -133,11 +133,14 @@ def test_chart_data_report(spark, sf001):
 def test_clean_listens_splits_every_row_once(spark, sf001):
     out = tempfile.mkdtemp(prefix="encore-clean-")
     valid = clean_listens(spark, table_path(sf001, "listens"), out)
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    quarantine = read_quarantine(spark, out)
     total = load(spark, sf001, "listens").count()
     assert valid.count() + quarantine.count() == total
     assert valid.where(F.col("ts").isNull()).count() == 0
     assert quarantine.columns == list(schemas.LISTENS.fieldNames())
+    assert valid.columns == list(schemas.VALID_LISTENS.fieldNames())
+    original = load(spark, sf001, "listens")
+    assert quarantine.unionByName(valid.select(*quarantine.columns)).exceptAll(original).count() == 0
 
 
 def test_chart_data_report_with_saved_loyalty(spark, sf001):
