@@ -80,6 +80,7 @@ from encore.operators.songs import (
 )
 from encore.operators.summary import user_listening_summary
 from encore.operators.taste import (
+    artist_loyalty_scores,
     artist_play_stats,
     favorite_genre_changes,
     favorite_genre_distribution,

@@ -183,6 +183,32 @@ def artist_play_stats(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
+def artist_loyalty_scores(listens: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per non-null user: the most played artist among enriched plays with a known
+    artist (ties to the greatest name), its plays, the user's enriched plays
+    with a known artist, and their ratio."""
+    per_user_song = (
+        listens.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "song_id")
+        .agg(F.count("*").alias("n"))
+    )
+    credited = with_catalog(
+        per_user_song, tracks.where(F.col("artist").isNotNull()), "artist", keep_unmatched=False
+    )
+    per_artist = credited.groupBy("user_id", "artist").agg(F.sum(weighted("n")).alias("plays"))
+    return (
+        per_artist.groupBy("user_id")
+        .agg(best_of("plays", "artist").alias("best"), F.sum("plays").alias("total"))
+        .select(
+            "user_id",
+            F.col("best").getField("artist").alias("top_artist"),
+            F.col("best").getField("plays").alias("top_artist_plays"),
+            F.col("total").alias("credited_plays"),
+            ratio(F.col("best").getField("plays"), F.col("total")).alias("artist_loyalty_score"),
+        )
+    )
+
+
 def genre_hour_matrix(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     """Enriched plays with a valid time per ``(genre, hour)``; empty pairs are absent."""
     per_song_hour = (
@@ -269,6 +295,7 @@ def favorite_genre_changes(favorites: DataFrame, listens: DataFrame, tracks: Dat
 
 
 __all__ = [
+    "artist_loyalty_scores",
     "artist_play_stats",
     "favorite_genre_changes",
     "favorite_genre_distribution",

@@ -114,6 +114,10 @@ def artist_play_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.artist_play_stats(_plays(spark, tables_dir), _catalog(spark, tables_dir))
 
 
+def artist_loyalty_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return op.artist_loyalty_scores(_plays(spark, tables_dir), _catalog(spark, tables_dir))
+
+
 def genre_hour_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.genre_hour_matrix(_plays(spark, tables_dir), _catalog(spark, tables_dir))
 
