@@ -37,7 +37,7 @@ from pyspark.sql.types import (
 )
 
 from encore.operators import favorites_from_counts, with_title_artist
-from encore.operators.catalog import partitioned_copies, weighted, with_copies
+from encore.operators.catalog import bucketed_copies, partitioned_copies, weighted, with_copies
 from encore.operators.charts import spine
 from encore.operators.prepare import LISTEN_COLUMNS, timed_listens, with_play_hour
 from encore.params import DEFAULTS, AnalysisParams
@@ -104,6 +104,14 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, mode: str
     )
 
 
+def _catalog_side(tracks: DataFrame, catalog_table: str | None) -> DataFrame:
+    """Catalog copies per (song, genre) for repeated joins: a bucketed table when
+    named, else cached once."""
+    if catalog_table:
+        return bucketed_copies(tracks, catalog_table, "genre")
+    return partitioned_copies(tracks, "genre")
+
+
 def _table(out_root: str, name: str, keys: list[str], schema: StructType) -> KeyedTable:
     return KeyedTable(os.path.join(out_root, name), keys, schema)
 
@@ -156,16 +164,19 @@ def start_genre_taste(
     out_root: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
+    catalog_table: str | None = None,
 ) -> StreamingQuery:
     """Maintain per (user, genre) enriched play counts and each user's favourite genre.
 
-    The stream joins the static catalog -- aggregated to one row per song and
-    genre and cached once, so micro-batches do not re-read it -- and counts
-    per (user, genre) in the state store.  Each micro-batch upserts the changed counts, then recomputes
+    The stream joins the static catalog, aggregated to one row per song and
+    genre, and counts per (user, genre) in the state store.  With
+    ``catalog_table`` the aggregated catalog is kept as a table bucketed by
+    song id (see :func:`encore.operators.catalog.bucketed_copies`), so each
+    micro-batch shuffles only its own plays; otherwise it is cached once.  Each micro-batch upserts the changed counts, then recomputes
     the favourite and total of just the users it touched and upserts one row
     per changed user.
     """
-    copies = partitioned_copies(tracks, "genre")
+    copies = _catalog_side(tracks, catalog_table)
     counts = (
         with_copies(plays, copies)
         .groupBy("user_id", "genre")
@@ -403,6 +414,7 @@ def start_incremental_report(
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
     params: AnalysisParams = DEFAULTS,
+    catalog_table: str | None = None,
 ) -> StreamingQuery:
     """Keep the six analysis folders current as batches of plays arrive.
 
@@ -412,7 +424,7 @@ def start_incremental_report(
     under ``<out_root>/results`` are then rewritten from the aggregates, never
     from the raw plays received so far.
     """
-    copies = partitioned_copies(tracks, "genre")
+    copies = _catalog_side(tracks, catalog_table)
     genre_table = _table(out_root, "agg_user_genre", ["user_id", "genre"], GENRE_COUNTS)
     song_table = _table(out_root, "agg_song", ["song_id"], SONG_SUMS)
     night_table = _table(out_root, "agg_user_night", ["user_id"], NIGHT_STATS)

@@ -27,6 +27,7 @@ def spark():
         .appName("encore-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="encore-warehouse-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
