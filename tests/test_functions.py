@@ -139,3 +139,25 @@ def test_per_user_analyses_scan_the_log_once(spark, sf001, name):
     details = [d.strip() for d in plan.split("\n\n")[1:] if d.strip()]
     scanned = [d for d in details if "Scan parquet" in d.splitlines()[0]]
     assert sum("listens.parquet" in d for d in scanned) == 1
+
+
+def test_bucketed_catalog_is_joined_without_shuffling_it(spark, sf001):
+    import uuid
+
+    from encore.operators.catalog import bucketed_copies, with_copies
+    from encore.sources import load
+
+    copies = bucketed_copies(load(spark, sf001, "tracks"), f"encore_test_{uuid.uuid4().hex}", "genre")
+    per_song = load(spark, sf001, "listens").groupBy("song_id").count()
+    joined = with_copies(per_song, copies)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(joined)
+        rows = joined.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    tree, *details = [d.strip() for d in plan.split("\n\n") if d.strip()]
+    scan = next(d for d in details if d.startswith("(") and "encore_test_" in d.splitlines()[0])
+    assert "Bucketed: true" in scan
+    assert tree.count("Exchange") == 1  # only the per-song aggregate shuffles
+    assert rows == per_song.join(load(spark, sf001, "tracks").select("song_id", "genre").distinct(), "song_id", "left").count()
