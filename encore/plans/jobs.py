@@ -291,12 +291,12 @@ def night_count_histogram_from_saved(spark: SparkSession, tables_dir: str) -> Da
 
 
 def top_night_owls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``n`` users with the most night plays; no minimum applies."""
+    """The twenty users with the most night plays (ties by user id); no minimum applies."""
     return op.top_night_owls(user_night_profile(spark, tables_dir))
 
 
 def top_night_owls_from_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``n`` users with the most night plays; no minimum applies."""
+    """The twenty users with the most night plays in the repaired saved night table."""
     return op.top_night_owls(_saved_night(spark, tables_dir))
 
 
