@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from encore.params import AnalysisParams
 from encore.plans import analysis_report, chart_data_report, clean_listens
-from encore.sources import read_saved_parts, read_table, schemas, write_csv
+from encore.sources import read_saved_parts, write_csv
 from encore.sources.synthetic import generate_plays, generate_songs
 
 
@@ -35,7 +35,9 @@ def _parser() -> argparse.ArgumentParser:
 
     charts = sub.add_parser("charts", help="write the four chart-data tables")
     charts.add_argument("--listens", required=True)
-    charts.add_argument("--favorites", required=True, help="saved favourites: Parquet, or a folder of CSV parts")
+    charts.add_argument(
+        "--favorites", required=True, help="saved favourites, any column naming: Parquet, or a folder of CSV parts"
+    )
     charts.add_argument("--loyalty", help="saved loyalty scores to use instead of rebuilding them (CSV parts)")
     charts.add_argument("--out", required=True)
 
@@ -78,12 +80,10 @@ def main(argv: list[str] | None = None) -> int:
         result = analysis_report(spark, args.listens, args.tracks, args.out, params, args.format)
     elif args.command == "charts":
         if args.format == "csv":
-            favorites = read_saved_parts(spark, args.favorites, schemas.FAV_GENRE_SAVED)
+            favorites = read_saved_parts(spark, args.favorites)
         else:
-            favorites = read_table(spark, args.favorites, schemas.FAV_GENRE_SAVED)
-        loyalty = None
-        if args.loyalty:
-            loyalty = spark.read.option("header", True).option("recursiveFileLookup", True).csv(args.loyalty)
+            favorites = spark.read.parquet(args.favorites)
+        loyalty = read_saved_parts(spark, args.loyalty) if args.loyalty else None
         result = chart_data_report(spark, args.listens, favorites, args.out, params, args.format, loyalty)
     else:
         result = clean_listens(spark, args.listens, args.out, params, args.format)

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -104,11 +104,20 @@ def conform_saved_loyalty(saved: DataFrame) -> DataFrame:
 
 
 def conform_saved_favorites(saved: DataFrame) -> DataFrame:
-    """Saved favourites with canonical columns ``user_id, genre, plays``."""
-    return conform_columns(saved, FAVORITES_ALIASES)
+    """Saved favourites with canonical columns ``user_id, genre, plays``.
+
+    Counts read as text (a folder of CSV parts read without a schema) become
+    whole numbers; anything that is not one becomes NULL.
+    """
+    conformed = conform_columns(saved, FAVORITES_ALIASES)
+    return conformed.select(
+        F.col("user_id").cast("string"),
+        F.col("genre").cast("string"),
+        F.col("plays").try_cast("bigint").alias("plays"),
+    )
 
 
-def read_saved_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_saved_parts(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a saved result stored as headered CSV part files under ``path``.
 
     Part files may sit in nested folders and may order their columns
@@ -117,7 +126,9 @@ def read_saved_parts(spark: SparkSession, path: str, schema: StructType) -> Data
     parts are grouped by header layout, and each layout is read with the
     declared types in its own column order, then all are combined by name.
     Parts whose header does not name exactly the declared columns are skipped
-    with a warning.  An empty field is NULL.
+    with a warning.  An empty field is NULL.  Without a ``schema`` every header
+    layout is accepted: columns are read as text and combined by name, a
+    column missing from some parts being NULL there.
 
     Fails when the path is missing, when no CSV part lies under it, and when no
     part is readable.
@@ -142,20 +153,24 @@ def read_saved_parts(spark: SparkSession, path: str, schema: StructType) -> Data
     layouts = headers.collect()
     if not layouts:
         raise FileNotFoundError(f"no non-empty CSV part file under {path}")
-    expected = {f.name for f in schema.fields}
+    expected = {f.name for f in schema.fields} if schema is not None else None
     by_layout: dict[tuple[str, ...], list[str]] = {}
     for row in layouts:
         names = tuple(n.strip().strip('"') for n in (row["header"] or "").split(","))
-        if set(names) != expected or len(names) != len(expected):
+        unusable = len(set(names)) != len(names) or not all(names)
+        if unusable or (expected is not None and (set(names) != expected or len(names) != len(expected))):
             log.warning("skipping unreadable part %s: header %r", row["file"], row["header"])
             continue
         by_layout.setdefault(names, []).append(row["file"])
     if not by_layout:
         raise ValueError(f"no readable CSV part under {path}")
-    types = {f.name: f for f in schema.fields}
     result = None
     for names, files in sorted(by_layout.items()):
-        layout_schema = StructType([types[n] for n in names])
+        if schema is not None:
+            types = {f.name: f for f in schema.fields}
+            layout_schema = StructType([types[n] for n in names])
+        else:
+            layout_schema = StructType([StructField(n, StringType(), True) for n in names])
         part = (
             spark.read.schema(layout_schema)
             .option("header", True)
@@ -163,7 +178,8 @@ def read_saved_parts(spark: SparkSession, path: str, schema: StructType) -> Data
             .option("multiLine", True)
             .option("escape", '"')
             .csv(files)
-            .select([f.name for f in schema.fields])
         )
-        result = part if result is None else result.unionByName(part)
+        if schema is not None:
+            part = part.select([f.name for f in schema.fields])
+        result = part if result is None else result.unionByName(part, allowMissingColumns=True)
     return result
