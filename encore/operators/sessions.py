@@ -33,8 +33,12 @@ def play_gaps(listens: DataFrame) -> DataFrame:
         .select("user_id", "ts", F.to_date("ts").alias("day"), "hour")
     )
     bucket = ["user_id", "day", "hour"]
-    in_bucket = plays.withColumn("prev", F.lag("ts").over(Window.partitionBy(*bucket).orderBy("ts")))
-    edges = plays.groupBy(*bucket).agg(F.max("ts").alias("last"))
+    in_bucket = plays.withColumn(
+        "prev", F.lag("ts").over(Window.partitionBy(*bucket).orderBy("ts"))
+    ).withColumn("last", F.max("ts").over(Window.partitionBy(*bucket)))
+    # The bucket edges come from the same windowed rows, so both sides of the
+    # join below share one scan and one shuffle of the log.
+    edges = in_bucket.select(*bucket, "last").distinct()
     previous_bucket = edges.select(
         *bucket,
         F.lag("last").over(Window.partitionBy("user_id").orderBy("day", "hour")).alias("before"),
