@@ -38,7 +38,6 @@ from encore.sources import (
     read_table,
     schemas,
     write_csv,
-    write_parquet,
 )
 
 log = logging.getLogger(__name__)

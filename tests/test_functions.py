@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from encore.functions import best_of, is_night, lenient_count, play_time, tenth_bucket
 from encore.sources import conform_columns, conform_saved_favorites, conform_saved_night
