@@ -13,17 +13,21 @@ table the query maintains.  Exactly-once results rest on two things:
 
 Counts with no row-level ordering (per user and genre, per song, per hour, ...)
 are streaming aggregations in update mode; their changed rows are upserted into
-a :class:`~encore.streaming.keyed_table.KeyedTable`.  Favourites, alerts and the
+a :class:`~encore.streaming.keyed_table.KeyedTable`.  Favourites and the
 incremental report need more than one aggregate per key, so their micro-batch
-handler merges each batch into keyed tables itself.
+handler merges each batch into keyed tables itself.  Night-owl alerts depend on
+the order of a user's plays, so they use a custom stateful operator
+(``applyInPandasWithState``) feeding an exactly-once file sink.
 """
 
 from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -285,52 +289,61 @@ def start_night_owl_alerts(
 ) -> StreamingQuery:
     """Append one alert per non-null user when their night plays reach the minimum.
 
-    Plays arrive in ``received_at`` order.  Each micro-batch adds its night
-    plays to the running per-user counts; for users crossing the minimum in
-    this batch, the alert time is the ``received_at`` of the play that reaches
-    it, found with a per-user ranking capped at the minimum (a partial top-n
-    before the shuffle, so a heavy listener's rows are not gathered whole).
+    Plays arrive in ``received_at`` order.  A stateful operator keyed by user
+    keeps, in Spark's state store, how many night plays the user has had and
+    whether they were alerted; each micro-batch touches only the users it
+    contains.  For a user crossing the minimum, the alert time is the
+    ``received_at`` of the play that reaches it: the operator keeps only the
+    earliest plays it still needs while reading the user's rows, so a heavy
+    listener costs no more memory than a light one.  Alerts go to a Parquet
+    file sink, whose own log makes them exactly-once across restarts.
     """
     minimum = params.night_count_min
-    counts = _table(out_root, "alert_night_counts", ["user_id"], NIGHT_COUNTS)
-    alerts_path = os.path.join(out_root, "night_owl_alerts")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        night = (
-            timed_listens(batch, params.night_start, params.night_end)
-            .where(F.col("is_night") & F.col("user_id").isNotNull())
-            .select("user_id", "received_at")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        added = night.groupBy("user_id").agg(F.count("*").alias("added"))
-        before = counts.read(spark, before=batch_id).withColumnRenamed("night_play_count", "before")
-        merged = added.join(before, "user_id", "left").select(
-            "user_id",
-            F.coalesce("before", F.lit(0).cast("bigint")).alias("before"),
-            "added",
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        counts.upsert(
-            merged.select("user_id", (F.col("before") + F.col("added")).alias("night_play_count")),
-            batch_id,
-        )
-        crossing = merged.where(
-            (F.col("before") < minimum) & (F.col("before") + F.col("added") >= minimum)
-        ).select("user_id", (F.lit(minimum) - F.col("before")).alias("needed"))
-        order = Window.partitionBy("user_id").orderBy("received_at")
-        ranked = night.withColumn("rank", F.row_number().over(order)).where(
-            F.col("rank") <= minimum
-        )
-        alerts = ranked.join(crossing, "user_id").where(F.col("rank") == F.col("needed"))
-        write_batch(alerts.select("user_id", F.col("received_at").alias("alert_at")), alerts_path, batch_id)
-        merged.unpersist()
-        night.unpersist()
+    night = (
+        timed_listens(plays, params.night_start, params.night_end)
+        .where(F.col("is_night") & F.col("user_id").isNotNull())
+        .select("user_id", "received_at")
+    )
 
-    return _start(plays, handle, checkpoint, trigger, "append")
+    def alert(key, frames, state):
+        seen, alerted = state.get if state.exists else (0, False)
+        need = minimum - seen
+        earliest = None
+        added = 0
+        for frame in frames:
+            added += len(frame)
+            if not alerted and need > 0:
+                times = frame["received_at"].nsmallest(need)
+                earliest = times if earliest is None else pd.concat([earliest, times]).nsmallest(need)
+        if not alerted and need > 0 and seen + added >= minimum:
+            alerted = True
+            yield pd.DataFrame({"user_id": [key[0]], "alert_at": [earliest.sort_values().iloc[need - 1]]})
+        state.update((seen + added, alerted))
+
+    alerts = night.groupBy("user_id").applyInPandasWithState(
+        alert,
+        outputStructType="user_id string, alert_at timestamp_ntz",
+        stateStructType="night_plays long, alerted boolean",
+        outputMode="append",
+        timeoutConf="NoTimeout",
+    )
+    return (
+        alerts.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", os.path.join(out_root, "night_owl_alerts"))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def read_night_owl_alerts(spark: SparkSession, out_root: str) -> DataFrame:
-    return _batches(spark, os.path.join(out_root, "night_owl_alerts"), ALERTS)
+    """Alerts written by :func:`start_night_owl_alerts` (only committed files are read)."""
+    path = os.path.join(out_root, "night_owl_alerts")
+    try:
+        return spark.read.schema(ALERTS).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], ALERTS)
 
 
 # Songs and hours
