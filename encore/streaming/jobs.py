@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -131,32 +132,43 @@ def _batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def start_clean_listens(
     plays: DataFrame, out_root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Append plays with a valid time to ``valid_listens`` and the rest, unchanged,
-    to ``quarantine``; no row lands in both and replays add no copies."""
-    valid_path = os.path.join(out_root, "valid_listens")
-    quarantine_path = os.path.join(out_root, "quarantine")
+    """Append plays with a valid time to the valid table and the rest, unchanged,
+    to the quarantine; no row lands in both and restarts add no copies.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = with_play_hour(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        write_batch(
-            checked.where(F.col("ts").isNotNull()).select(*LISTEN_COLUMNS, "ts", "hour"),
-            valid_path,
-            batch_id,
-        )
-        write_batch(
-            checked.where(F.col("ts").isNull()).select(*LISTEN_COLUMNS), quarantine_path, batch_id
-        )
-        checked.unpersist()
+    One Parquet file sink, partitioned by validity, writes both sides in a
+    single pass; the sink's own log makes the output exactly-once.
+    """
+    checked = with_play_hour(plays).select(
+        *LISTEN_COLUMNS, "ts", "hour", F.col("ts").isNotNull().alias("valid")
+    )
+    return (
+        checked.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("valid")
+        .option("path", os.path.join(out_root, "checked"))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
 
-    return _start(plays, handle, checkpoint, trigger, "append")
+
+def _checked(spark: SparkSession, out_root: str, valid: bool) -> DataFrame:
+    stored = StructType(CLEAN.fields + [StructField("valid", BooleanType(), True)])
+    try:
+        rows = spark.read.schema(stored).parquet(os.path.join(out_root, "checked"))
+    except AnalysisException:
+        return spark.createDataFrame([], stored)
+    return rows.where(F.col("valid") == F.lit(valid))
 
 
 def read_clean_listens(spark: SparkSession, out_root: str) -> DataFrame:
-    return _batches(spark, os.path.join(out_root, "valid_listens"), CLEAN)
+    """Valid plays written by :func:`start_clean_listens`."""
+    return _checked(spark, out_root, True).drop("valid")
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
-    return _batches(spark, os.path.join(out_root, "quarantine"), schemas.LISTENS)
+    """Plays without a valid time written by :func:`start_clean_listens`, unchanged."""
+    return _checked(spark, out_root, False).select(*LISTEN_COLUMNS)
 
 
 # Genre taste
