@@ -41,21 +41,14 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from encore.operators import favorites_from_counts, with_title_artist
+from encore.operators import with_title_artist
 from encore.operators.catalog import bucketed_copies, partitioned_copies, weighted, with_copies
 from encore.operators.charts import spine
 from encore.operators.prepare import LISTEN_COLUMNS, timed_listens, with_play_hour
 from encore.params import DEFAULTS, AnalysisParams
 from encore.plans.reports import analysis_results, write_results
 from encore.sources import schemas
-from encore.streaming.keyed_table import (
-    BATCH,
-    KeyedTable,
-    add_counts,
-    null_safe_match,
-    read_batches,
-    write_batch,
-)
+from encore.streaming.keyed_table import BATCH, KeyedTable, add_counts, read_batches
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -185,33 +178,71 @@ def start_genre_taste(
     """Maintain per (user, genre) enriched play counts and each user's favourite genre.
 
     The stream joins the static catalog, aggregated to one row per song and
-    genre, and counts per (user, genre) in the state store.  With
-    ``catalog_table`` the aggregated catalog is kept as a table bucketed by
-    song id (see :func:`encore.operators.catalog.bucketed_copies`), so each
-    micro-batch shuffles only its own plays; otherwise it is cached once.  Each micro-batch upserts the changed counts, then recomputes
-    the favourite and total of just the users it touched and upserts one row
-    per changed user.
+    genre (with ``catalog_table``, kept as a table bucketed by song id -- see
+    :func:`encore.operators.catalog.bucketed_copies` -- so each micro-batch
+    shuffles only its own plays; otherwise cached once).  A stateful operator
+    keyed by user keeps that user's play count per genre in Spark's state
+    store -- at most one entry per genre -- and, for every user in the
+    micro-batch, emits the changed genre counts and the new favourite and
+    total.  Each micro-batch upserts those rows without reading the tables
+    back, so its cost follows the micro-batch, not the number of users.
     """
     copies = _catalog_side(tracks, catalog_table)
-    counts = (
-        with_copies(plays, copies)
-        .groupBy("user_id", "genre")
-        .agg(F.sum("copies").alias("plays"))
+    enriched = with_copies(plays.select("user_id", "song_id"), copies).select(
+        "user_id", "genre", "copies"
+    )
+
+    def taste(key, frames, state):
+        genres, counts = state.get if state.exists else ([], [])
+        totals = dict(zip(genres, counts))
+        changed = set()
+        for frame in frames:
+            for genre, plays_added in frame.groupby("genre", dropna=False)["copies"].sum().items():
+                genre = None if pd.isna(genre) else genre
+                totals[genre] = totals.get(genre, 0) + int(plays_added)
+                changed.add(genre)
+        if not changed:
+            return
+        state.update((list(totals), list(totals.values())))
+        # Most plays; ties to the greatest genre in code-point order; NULL loses every tie.
+        favorite = max(totals, key=lambda g: (totals[g], g is not None, g or ""))
+        total = sum(totals.values())
+        yield pd.DataFrame(
+            {
+                "user_id": [key[0]] * len(changed),
+                "genre": list(changed),
+                "plays": [totals[g] for g in changed],
+                "favorite": [favorite] * len(changed),
+                "favorite_plays": [totals[favorite]] * len(changed),
+                "total": [total] * len(changed),
+            }
+        )
+
+    updates = enriched.groupBy("user_id").applyInPandasWithState(
+        taste,
+        outputStructType=(
+            "user_id string, genre string, plays long, favorite string, favorite_plays long, total long"
+        ),
+        stateStructType="genres array<string>, plays array<long>",
+        outputMode="update",
+        timeoutConf="NoTimeout",
     )
     counts_table = _table(out_root, "user_genre_counts", ["user_id", "genre"], GENRE_COUNTS)
     favorites_table = _table(out_root, "favorites", ["user_id"], FAVORITES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
         counts_table.upsert(changed, batch_id)
-        users = changed.select("user_id").distinct().alias("u")
-        current = counts_table.read(spark, before=batch_id + 1).alias("c")
-        touched = current.join(users, null_safe_match("c", "u", ["user_id"]), "left_semi")
-        favorites_table.upsert(favorites_from_counts(touched), batch_id)
+        per_user = changed.select(
+            "user_id",
+            F.col("favorite").alias("genre"),
+            F.col("favorite_plays").alias("plays"),
+            "total",
+        ).dropDuplicates(["user_id"])
+        favorites_table.upsert(per_user, batch_id)
         changed.unpersist()
 
-    return _start(counts, handle, checkpoint, trigger, "update")
+    return _start(updates, handle, checkpoint, trigger, "update")
 
 
 def read_user_genre_counts(spark: SparkSession, out_root: str) -> DataFrame:
