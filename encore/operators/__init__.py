@@ -101,4 +101,86 @@ from encore.operators.taste import (
     user_genre_counts,
 )
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+__all__ = [
+    "approx_song_duration_median",
+    "approx_song_listeners",
+    "approx_top_night_owls",
+    "artist_loyalty_scores",
+    "artist_play_stats",
+    "avg_listen_time_per_song",
+    "bad_timestamp_count",
+    "daily_listening_counts",
+    "dataset_counts",
+    "duplicate_catalog_keys",
+    "enrich_listens",
+    "favorite_genre_changes",
+    "favorite_genre_distribution",
+    "favorite_song_per_user",
+    "favorites_from_counts",
+    "genre_counts_of",
+    "genre_hour_matrix",
+    "genre_loyalty_scores",
+    "genre_summary",
+    "genre_weekly_plays",
+    "hourly_histogram",
+    "late_arrival_counts",
+    "listener_profile_of",
+    "listening_sessions",
+    "loyal_users",
+    "loyalty_by_top_genre",
+    "loyalty_from_counts",
+    "loyalty_from_favorites",
+    "loyalty_from_totals",
+    "loyalty_score_histogram",
+    "loyalty_vs_night",
+    "loyalty_vs_night_of",
+    "night_count_histogram",
+    "night_owl_favorite_genres",
+    "night_owl_favorite_genres_of",
+    "night_owls_both_rules",
+    "night_owls_by_count",
+    "night_owls_by_proportion",
+    "night_play_counts",
+    "night_play_proportions",
+    "night_plays",
+    "night_profile_from_saved",
+    "night_profile_of",
+    "night_share_histogram",
+    "night_stats",
+    "night_stats_of",
+    "orphan_song_plays",
+    "parse_listens",
+    "play_activity",
+    "play_gaps",
+    "plays_per_user_song",
+    "preview_favorite_genres",
+    "preview_most_loyal",
+    "preview_night_owls_by_count",
+    "preview_night_owls_by_proportion",
+    "preview_top_songs",
+    "proportions_from_stats",
+    "show_rows",
+    "song_listener_counts",
+    "song_night_share",
+    "song_skip_rates",
+    "song_stats",
+    "song_stats_of",
+    "timed_listens",
+    "top_by_count",
+    "top_night_owls",
+    "top_rows",
+    "top_songs_per_genre",
+    "unit_histogram",
+    "user_favorite_genres",
+    "user_genre_counts",
+    "user_hour_profile",
+    "user_listening_summary",
+    "user_night_profile",
+    "user_play_totals",
+    "user_skip_rates",
+    "valid_listens",
+    "warn_bad_timestamps",
+    "with_catalog",
+    "with_play_hour",
+    "with_title_artist",
+]
