@@ -6,6 +6,7 @@ Commands:
 * ``charts``   -- the four chart-data tables, rebuilding loyalty from saved favourites.
 * ``clean``    -- split the log into valid plays and a quarantine table.
 * ``generate`` -- write a synthetic play log and catalog as headered CSV.
+* ``stream``   -- keep one analysis current from plays landing as Parquet files.
 
 Inputs are Parquet by default (``--format csv`` reads headered CSV).  The
 session comes from ``spark-submit`` or, when run directly, a local one.
@@ -20,10 +21,26 @@ from pyspark.sql import SparkSession
 
 from encore.params import AnalysisParams
 from encore.plans import analysis_report, chart_data_report, clean_listens
-from encore.sources import read_saved_parts, write_csv
+from encore import streaming as st
+from encore.sources import read_saved_parts, read_table, schemas, write_csv
 from encore.sources.synthetic import generate_plays, generate_songs
 
 
+# Streaming jobs by command-line name.
+STREAM_JOBS = {
+    "ingest": st.start_clean_listens,
+    "taste": st.start_genre_taste,
+    "night-counts": st.start_night_play_counts,
+    "night-profile": st.start_user_night_profile,
+    "alerts": st.start_night_owl_alerts,
+    "song-stats": st.start_song_stats,
+    "hourly-windows": st.start_hourly_window_counts,
+    "hourly-histogram": st.start_hourly_histogram,
+    "report": st.start_incremental_report,
+}
+NEEDS_CATALOG = {"taste", "report"}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m encore", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -53,6 +70,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--night-share-min", type=float, default=0.20)
         command.add_argument("--loyalty-min", type=float, default=0.8)
 
+    stream = sub.add_parser("stream", help="keep an analysis current from plays landing as files")
+    stream.add_argument("job", choices=sorted(STREAM_JOBS))
+    stream.add_argument("--landing", required=True, help="folder where plays arrive as Parquet files")
+    stream.add_argument("--out", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--tracks", help="catalog (Parquet), for taste and report")
+    stream.add_argument("--catalog-table", help="bucketed catalog table to create or reuse")
+    stream.add_argument("--files-per-batch", type=int, default=10)
+    stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    stream.add_argument("--every", default="1 minute", help="trigger interval when running continuously")
+
     generate = sub.add_parser("generate", help="write a synthetic log and catalog")
     generate.add_argument("--out", required=True)
     generate.add_argument("--plays", type=int, default=5000)
@@ -62,9 +90,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
+    plays = st.read_play_stream(spark, args.landing, args.files_per_batch)
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+    start = STREAM_JOBS[args.job]
+    if args.job in NEEDS_CATALOG:
+        if not args.tracks:
+            raise SystemExit(f"stream {args.job} needs --tracks")
+        tracks = read_table(spark, args.tracks, schemas.TRACKS)
+        query = start(plays, tracks, args.out, args.checkpoint, trigger, catalog_table=args.catalog_table)
+    else:
+        query = start(plays, args.out, args.checkpoint, trigger)
+    query.awaitTermination()
+    return 0 if query.exception() is None else 1
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"encore-{args.command}").getOrCreate()
+    if args.command == "stream":
+        return _stream(spark, args)
     if args.command == "generate":
         write_csv(generate_plays(spark, args.plays, args.users, args.songs, seed=args.seed), f"{args.out}/listening_logs")
         write_csv(generate_songs(spark, args.songs, seed=args.seed), f"{args.out}/songs_metadata")
