@@ -44,25 +44,29 @@ def partitioned_copies(tracks: DataFrame, *attributes: str, partitions: int | No
     return spread.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def bucketed_copies(tracks: DataFrame, table: str, *attributes: str, buckets: int | None = None) -> DataFrame:
+def bucketed_copies(
+    tracks: DataFrame,
+    table: str,
+    *attributes: str,
+    buckets: int | None = None,
+    path: str | None = None,
+) -> DataFrame:
     """:func:`catalog_copies` saved as table ``table``, bucketed and sorted by ``song_id``.
 
     A join of anything on ``song_id`` with this table reads the catalog bucket
     by bucket without shuffling it; only the other side is shuffled.  Streams
     that join every micro-batch with the catalog use it so the catalog is not
-    re-shuffled per micro-batch.  The table lives in the session's warehouse;
-    an existing table of that name is used as it is.  ``buckets`` defaults to
-    the session's shuffle partitions.
+    re-shuffled per micro-batch.  The table's files go to ``path`` when given,
+    else to the session's warehouse; an existing table of that name is used as
+    it is.  ``buckets`` defaults to the session's shuffle partitions.
     """
     spark = tracks.sparkSession
     if not spark.catalog.tableExists(table):
         count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (
-            catalog_copies(tracks, *attributes)
-            .write.bucketBy(count, "song_id")
-            .sortBy("song_id")
-            .saveAsTable(table)
-        )
+        writer = catalog_copies(tracks, *attributes).write.bucketBy(count, "song_id").sortBy("song_id")
+        if path:
+            writer = writer.option("path", path)
+        writer.saveAsTable(table)
     return spark.table(table)
 
 
