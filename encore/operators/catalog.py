@@ -88,7 +88,7 @@ def with_catalog(
     enriched plays, so callers count plays *before* the join and the shuffle
     carries one row per key instead of one per play.  Catalyst broadcasts the
     catalog side only when its statistics fit the broadcast threshold, and
-    otherwise sort-merges; adaptive execution splits a hot song's partition.
+    otherwise sort-merges.
     """
     how = "left" if keep_unmatched else "inner"
     joined = plays_by_song.join(catalog_copies(tracks, *attributes), "song_id", how)

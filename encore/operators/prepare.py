@@ -72,8 +72,9 @@ def enrich_listens(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     id, stays once with NULL catalog fields; a song id listed twice in the
     catalog repeats the play.  This is the row-level join; the aggregating
     analyses use :func:`encore.operators.catalog.with_catalog` on plays that
-    were first counted per song, which shuffles far fewer rows.  On a cluster
-    the hot song is split across tasks by adaptive execution's skew handling.
+    were first counted per song, which shuffles far fewer rows.  Here the hot
+    song's plays meet in one partition of the join unless the catalog is
+    broadcast or adaptive execution's skew handling splits that partition.
     """
     return listens.join(tracks.select("song_id", *CATALOG_COLUMNS), "song_id", "left").select(
         *LISTEN_COLUMNS, *CATALOG_COLUMNS
