@@ -65,20 +65,49 @@ def warn_bad_timestamps(listens: DataFrame) -> int:
     return bad
 
 
-def enrich_listens(listens: DataFrame, tracks: DataFrame) -> DataFrame:
+# Songs holding at least this share of all plays are joined separately; there
+# can be at most 1 / HOT_SONG_SHARE of them.
+HOT_SONG_SHARE = 0.001
+# Largest number of catalog rows of hot songs that is broadcast.
+HOT_CATALOG_ROWS = 1_000_000
+
+
+def enrich_listens(
+    listens: DataFrame,
+    tracks: DataFrame,
+    hot_share: float = HOT_SONG_SHARE,
+    hot_catalog_rows: int = HOT_CATALOG_ROWS,
+) -> DataFrame:
     """Every play with title, artist, genre and mood of each catalog row of its song.
 
     Song ids match as exact text.  A play of an unknown song, or with a NULL song
     id, stays once with NULL catalog fields; a song id listed twice in the
-    catalog repeats the play.  This is the row-level join; the aggregating
-    analyses use :func:`encore.operators.catalog.with_catalog` on plays that
-    were first counted per song, which shuffles far fewer rows.  Here the hot
-    song's plays meet in one partition of the join unless the catalog is
-    broadcast or adaptive execution's skew handling splits that partition.
+    catalog repeats the play.  This is the one row-level join of raw plays (the
+    aggregating analyses count plays per song first), so hot songs are split
+    off: one small aggregate finds the songs holding at least ``hot_share`` of
+    all plays -- at most ``1 / hot_share`` of them -- and, when their catalog
+    rows number at most ``hot_catalog_rows``, their plays join those rows
+    broadcast to every task while all other plays sort-merge with the rest of
+    the catalog.  A hot song's plays thus stay spread over the tasks that read
+    them.  Runs two small jobs to find the hot songs and size their rows.
     """
-    return listens.join(tracks.select("song_id", *CATALOG_COLUMNS), "song_id", "left").select(
-        *LISTEN_COLUMNS, *CATALOG_COLUMNS
+    catalog = tracks.select("song_id", *CATALOG_COLUMNS)
+    per_song = listens.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
+        F.count("*").alias("plays")
     )
+    total = listens.count()
+    hot = [r["song_id"] for r in per_song.where(F.col("plays") >= hot_share * total).select("song_id").collect()]
+    hot_catalog = catalog.where(F.col("song_id").isin(hot))
+    if not hot or hot_catalog.count() > hot_catalog_rows:
+        joined = listens.join(catalog, "song_id", "left")
+    else:
+        is_hot = F.col("song_id").isin(hot)
+        hot_part = listens.where(is_hot).join(F.broadcast(hot_catalog), "song_id", "left")
+        cold_part = listens.where(~is_hot | F.col("song_id").isNull()).join(
+            catalog.where(~is_hot), "song_id", "left"
+        )
+        joined = hot_part.unionByName(cold_part)
+    return joined.select(*LISTEN_COLUMNS, *CATALOG_COLUMNS)
 
 
 def dataset_counts(listens: DataFrame, tracks: DataFrame) -> DataFrame:
