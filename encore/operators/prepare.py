@@ -65,17 +65,22 @@ def warn_bad_timestamps(listens: DataFrame) -> int:
     return bad
 
 
-# Songs holding at least this share of all plays are joined separately; there
-# can be at most 1 / HOT_SONG_SHARE of them.
+# Songs holding at least this share of all plays are spread over several join
+# partitions; there can be at most 1 / HOT_SONG_SHARE of them.
 HOT_SONG_SHARE = 0.001
-# Largest number of catalog rows of hot songs that is broadcast.
+# Number of join partitions each hot song is spread over.
+HOT_SONG_SALTS = 64
+# Largest number of catalog rows of hot songs that is repeated once per salt.
 HOT_CATALOG_ROWS = 1_000_000
+# Seed of the salt draw, so a recomputed partition draws the same salts.
+SALT_SEED = 17
 
 
 def enrich_listens(
     listens: DataFrame,
     tracks: DataFrame,
     hot_share: float = HOT_SONG_SHARE,
+    salts: int = HOT_SONG_SALTS,
     hot_catalog_rows: int = HOT_CATALOG_ROWS,
 ) -> DataFrame:
     """Every play with title, artist, genre and mood of each catalog row of its song.
@@ -83,13 +88,13 @@ def enrich_listens(
     Song ids match as exact text.  A play of an unknown song, or with a NULL song
     id, stays once with NULL catalog fields; a song id listed twice in the
     catalog repeats the play.  This is the one row-level join of raw plays (the
-    aggregating analyses count plays per song first), so hot songs are split
-    off: one small aggregate finds the songs holding at least ``hot_share`` of
-    all plays -- at most ``1 / hot_share`` of them -- and, when their catalog
-    rows number at most ``hot_catalog_rows``, their plays join those rows
-    broadcast to every task while all other plays sort-merge with the rest of
-    the catalog.  A hot song's plays thus stay spread over the tasks that read
-    them.  Runs two small jobs to find the hot songs and size their rows.
+    aggregating analyses count plays per song first), so hot songs are salted:
+    one small aggregate finds the songs holding at least ``hot_share`` of all
+    plays -- at most ``1 / hot_share`` of them -- and each of their plays draws
+    a salt, while their catalog rows are repeated once per salt.  Joining on (song id, salt) spreads a hot song over ``salts``
+    partitions in a single pass over the log.  When the hot songs' catalog rows
+    exceed ``hot_catalog_rows`` the plain join is used.  Runs two small jobs to
+    find the hot songs and size their catalog rows.
     """
     catalog = tracks.select("song_id", *CATALOG_COLUMNS)
     per_song = listens.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
@@ -97,16 +102,21 @@ def enrich_listens(
     )
     total = listens.count()
     hot = [r["song_id"] for r in per_song.where(F.col("plays") >= hot_share * total).select("song_id").collect()]
-    hot_catalog = catalog.where(F.col("song_id").isin(hot))
-    if not hot or hot_catalog.count() > hot_catalog_rows:
+    is_hot = F.col("song_id").isin(hot)
+    if not hot or catalog.where(is_hot).count() > hot_catalog_rows:
         joined = listens.join(catalog, "song_id", "left")
     else:
-        is_hot = F.col("song_id").isin(hot)
-        hot_part = listens.where(is_hot).join(F.broadcast(hot_catalog), "song_id", "left")
-        cold_part = listens.where(~is_hot | F.col("song_id").isNull()).join(
-            catalog.where(~is_hot), "song_id", "left"
+        # A seeded draw, not a hash of the row, so identical repeated plays spread too;
+        # any salt joins every catalog row of the song, so the draw never changes results.
+        draw = F.floor(F.rand(SALT_SEED) * salts)
+        salted_plays = listens.withColumn(
+            "salt", F.when(is_hot, draw).otherwise(F.lit(0)).cast("int")
         )
-        joined = hot_part.unionByName(cold_part)
+        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+        salted_catalog = catalog.withColumn(
+            "salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0))))
+        )
+        joined = salted_plays.join(salted_catalog, ["song_id", "salt"], "left")
     return joined.select(*LISTEN_COLUMNS, *CATALOG_COLUMNS)
 
 
