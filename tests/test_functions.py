@@ -160,3 +160,13 @@ def test_bucketed_catalog_is_joined_without_shuffling_it(spark, sf001):
     assert "Bucketed: true" in scan
     assert tree.count("Exchange") == 1  # only the per-song aggregate shuffles
     assert rows == per_song.join(load(spark, sf001, "tracks").select("song_id", "genre").distinct(), "song_id", "left").count()
+
+
+def test_hot_songs_are_salted_in_the_enrichment_join(spark, sf001):
+    from encore.plans import jobs
+
+    tree = physical_plan(jobs.enrich_listens(spark, sf001)).split("\n\n")[0]
+    join = next(line for line in tree.splitlines() if "Join" in line)
+    assert "LeftOuter" in join
+    details = physical_plan(jobs.enrich_listens(spark, sf001))
+    assert "salt" in details and "rand(" in details
