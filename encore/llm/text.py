@@ -134,3 +134,31 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 def append_columns(batch: pa.RecordBatch, names: list[str], arrays: list) -> pa.RecordBatch:
     """The batch with further columns at its end."""
     return pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(x) if isinstance(x, np.ndarray) else x for x in arrays)], names=[*batch.schema.names, *names])
+
+
+class Memory:
+    """What a worker has found out about distinct words, by their 64-bit hashes."""
+
+    def __init__(self, most: int = 1_000_000) -> None:
+        self.most = most
+        self.keys = np.zeros(0, np.uint64)
+        self.values: np.ndarray | None = None
+
+    def unknown(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the keys have no value. Once full, the memory begins anew."""
+        if len(self.keys) > self.most:
+            self.__init__(self.most)
+        if not len(self.keys):
+            return np.ones(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
+
+    def learn(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Add a row of values for each new key."""
+        if self.values is None:
+            self.values = values[:0]
+        joined = np.concatenate([self.keys, keys])
+        order = np.argsort(joined, kind="stable")
+        self.keys, self.values = joined[order], np.concatenate([self.values, values])[order]
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        return self.values[np.searchsorted(self.keys, keys)]
