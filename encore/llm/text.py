@@ -38,7 +38,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _power(base: np.uint64, name: str, n: int) -> np.ndarray:
     """base ** 0, 1, ... n - 1, modulo 2 ** 64; kept for the next call."""
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         out = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         out[0] = 1
         _powers[name] = np.multiply.accumulate(out)
