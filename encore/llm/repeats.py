@@ -6,22 +6,22 @@ Names are hashes of what they stand for, so the whole corpus names alike without
 tasks, and equal passages end up with the same symbols inside, whatever surrounds them.
 
 Every window of 50 words picks one of the high-level symbols that its own words determine. Windows
-that are equal pick the same one, so only passages around symbols that occur in several documents
-need a closer look. Consecutive windows with the same pick are compared at once; single windows
+that are equal pick the same one, with the same words around it that determine it, so only passages
+around symbols that several documents share need a closer look. Consecutive windows with the same pick are compared at once; single windows
 are compared only where that leaves a doubt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.shared import table, written
+from encore.llm.shared import likely_in, table, written
 from encore.llm.text import append_columns, gather, mix, sliced, span_hashes, windows, words
 
 WINDOW = 50
@@ -38,7 +38,6 @@ class Symbols:
 
     name: np.ndarray
     row: np.ndarray
-    start: np.ndarray
     since: np.ndarray
     until: np.ndarray
 
@@ -51,7 +50,7 @@ class Symbols:
         count = (last - first + 1).astype(np.uint64)
         name = np.where(count > 1, mix(self.name[first] + count * np.uint64(0xA0761D6478BD642F)), self.name[first])
         before, after = self._around(first, last)
-        return Symbols(name, self.row[first], self.start[first], before, after)
+        return Symbols(name, self.row[first], before, after)
 
     def _around(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Since and until of spans of symbols that have looked at both neighbours."""
@@ -73,16 +72,16 @@ class Symbols:
         until = np.where(joins, self.until[other], until)
         stays = np.ones(len(every), bool)
         stays[1:] = ~joins[:-1]
-        return Symbols(*(x[stays] for x in (name, self.row, self.start, since, until)))
+        return Symbols(*(x[stays] for x in (name, self.row, since, until)))
 
 
-def recompress(hashes: np.ndarray, row: np.ndarray) -> tuple[Symbols, Symbols]:
-    """The words as symbols, and the symbols after all rounds."""
+def recompress(hashes: np.ndarray, row: np.ndarray) -> Symbols:
+    """The symbols of all texts after all rounds, given hashes of their words."""
     every = np.arange(len(hashes))
-    plain = found = Symbols(hashes, row, every, every, every + 1)
+    found = Symbols(hashes, row, every, every + 1)
     for turn in range(ROUNDS if len(hashes) else 0):
         found = found.runs().pairs(2 * turn + 1).pairs(2 * turn + 2)
-    return plain, replace(found, name=mix(found.name + np.uint64(1)))
+    return found
 
 
 def _least(name: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
@@ -101,15 +100,18 @@ def _least(name: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
 
 
 def passages(hashes: np.ndarray, row: np.ndarray, first: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with the same pick: its name, a hash of all their words, the first window, their number."""
-    plain, high = recompress(hashes, row)
+    """Runs of windows with the same pick: a hash of the words that determine it, a hash of all their words, the first window, their number."""
+    symbols = recompress(hashes, row)
     at = np.arange(len(hashes))
     at = at[at + size <= first[1:][row]]
-    lo, hi = np.searchsorted(high.since, at), np.searchsorted(high.until, at + size, "right")
-    name, pick = np.zeros(len(at), np.uint64), np.zeros(len(at), np.int64)
-    for symbols, which, low, high_end in ((high, lo < hi, lo, hi), (plain, lo >= hi, at, at + size)):
-        least = _least(symbols.name, low[which], high_end[which])
-        name[which], pick[which] = symbols.name[least], symbols.start[least]
+    lo, hi = np.searchsorted(symbols.since, at), np.searchsorted(symbols.until, at + size, "right")
+    some = lo < hi
+    # A window that determines no symbol, as within long runs, stands for itself.
+    since, until = at.copy(), at + size
+    pick = _least(symbols.name, lo[some], hi[some])
+    since[some], until[some] = symbols.since[pick], symbols.until[pick]
+    name = span_hashes(hashes, since, until)
+    pick = np.where(some, since, -at - 1)
     new = np.ones(len(at), bool)
     new[1:] = (pick[1:] != pick[:-1]) | (name[1:] != name[:-1]) | (at[1:] != at[:-1] + 1)
     begin = np.flatnonzero(new)
@@ -195,7 +197,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # have windows in common with others around the same symbol.
     whole = shared.where("first < doc_id").select("row_key", "at", "n")
     asked = shared.where("first = doc_id AND spans > 1").groupBy("row_key").agg(F.collect_set(F.struct("name", "at", "n")).alias("asked"))
-    single = written(rows.join(asked, "row_key").mapInArrow(_find_windows, _FOUND), "windows")
+    asked = written(asked, "doubtful-passages")
+    single = written(likely_in(rows, asked, "row_key").join(asked, "row_key").mapInArrow(_find_windows, _FOUND), "windows")
     least = single.groupBy("name", "span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     parts = single.join(least, ["name", "span"]).where("first < doc_id").select("row_key", "at", "n")
     repeated = whole.union(parts).groupBy("row_key").agg(F.collect_set(F.struct("at", "n")).alias("repeated"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.plans.shared import run_folder, shared_root
@@ -33,6 +34,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def likely_in(df: DataFrame, some: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``some``, and a few others, without moving the rest.
+
+    Every task gets the hashes of the keys, which are at most 2 to the 19th numbers.
+    """
+    hashed = F.pmod(F.xxhash64(key), F.lit(1 << 19)).cast("int").alias("_hashed")
+    return df.select("*", hashed).join(F.broadcast(some.select(hashed).distinct()), "_hashed", "left_semi").drop("_hashed")
+
+
 def added(df: DataFrame, columns: str) -> T.StructType:
     """Schema of ``df`` with further columns, given as DDL text."""
     return T.StructType([*df.schema.fields, *T.StructType.fromDDL(columns).fields])
