@@ -26,11 +26,13 @@ def lenient_count(text: Column | str) -> Column:
 
     Surrounding white space is removed and the rest is read as a decimal number,
     truncated toward zero.  NULL, empty text, NaN, infinities and anything that
-    is not a number give 0.
+    is not written as a decimal number give 0, as do numbers beyond a bigint.
     """
     trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    number = trimmed.try_cast("double")
-    whole = F.when(~F.isnan(number), number.try_cast("bigint"))
+    # The digits before the point are exact where a double would round them.
+    plain = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)(\.[0-9]*)?\z", 1).try_cast("bigint")
+    scaled = F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+\z"), trimmed.try_cast("decimal(38,18)").try_cast("bigint"))
+    whole = F.coalesce(plain, scaled)
     return F.coalesce(whole, F.lit(0).cast("bigint"))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from encore.params import check_night_window
 
 # A play time is exactly "yyyy-MM-dd HH:mm:ss": four-digit year, two-digit fields,
-# one space, nothing before or after (no trimming, no fraction, no zone).
-PLAY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# one space, nothing before or after (no trimming, no fraction, no zone,
+# no line break at the end).
+PLAY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def play_time(text: Column | str = "timestamp") -> Column:

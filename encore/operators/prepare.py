@@ -68,55 +68,43 @@ def warn_bad_timestamps(listens: DataFrame) -> int:
 # Songs holding at least this share of all plays are spread over several join
 # partitions; there can be at most 1 / HOT_SONG_SHARE of them.
 HOT_SONG_SHARE = 0.001
-# Number of join partitions each hot song is spread over.
-HOT_SONG_SALTS = 64
-# Largest number of catalog rows of hot songs that is repeated once per salt.
-HOT_CATALOG_ROWS = 1_000_000
-# Seed of the salt draw, so a recomputed partition draws the same salts.
-SALT_SEED = 17
+# Plays of one song that a join partition should hold at most.
+PLAYS_PER_TASK = 2_000_000
 
 
 def enrich_listens(
     listens: DataFrame,
     tracks: DataFrame,
     hot_share: float = HOT_SONG_SHARE,
-    salts: int = HOT_SONG_SALTS,
-    hot_catalog_rows: int = HOT_CATALOG_ROWS,
+    plays_per_task: int = PLAYS_PER_TASK,
 ) -> DataFrame:
     """Every play with title, artist, genre and mood of each catalog row of its song.
 
     Song ids match as exact text.  A play of an unknown song, or with a NULL song
     id, stays once with NULL catalog fields; a song id listed twice in the
     catalog repeats the play.  This is the one row-level join of raw plays (the
-    aggregating analyses count plays per song first), so hot songs are salted:
-    one small aggregate finds the songs holding at least ``hot_share`` of all
-    plays -- at most ``1 / hot_share`` of them -- and each of their plays draws
-    a salt, while their catalog rows are repeated once per salt.  Joining on (song id, salt) spreads a hot song over ``salts``
-    partitions in a single pass over the log.  When the hot songs' catalog rows
-    exceed ``hot_catalog_rows`` the plain join is used.  Runs two small jobs to
-    find the hot songs and size their catalog rows.
+    aggregating analyses count plays per song first), so it is spread by a salt: one
+    small aggregate finds the songs holding at least ``hot_share`` of all plays -- at
+    most ``1 / hot_share`` of them -- and gives each as many salts as it has
+    ``plays_per_task``.  A play's salt is a hash of its columns, the same at every
+    attempt, and the song's catalog rows are repeated once per salt.  Plays without a
+    song id match nothing and are spread freely.  Runs two small jobs when called.
     """
     catalog = tracks.select("song_id", *CATALOG_COLUMNS)
     per_song = listens.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
         F.count("*").alias("plays")
     )
-    total = listens.count()
-    hot = [r["song_id"] for r in per_song.where(F.col("plays") >= hot_share * total).select("song_id").collect()]
-    is_hot = F.col("song_id").isin(hot)
-    if not hot or catalog.where(is_hot).count() > hot_catalog_rows:
-        joined = listens.join(catalog, "song_id", "left")
-    else:
-        # A seeded draw, not a hash of the row, so identical repeated plays spread too;
-        # any salt joins every catalog row of the song, so the draw never changes results.
-        draw = F.floor(F.rand(SALT_SEED) * salts)
-        salted_plays = listens.withColumn(
-            "salt", F.when(is_hot, draw).otherwise(F.lit(0)).cast("int")
-        )
-        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        salted_catalog = catalog.withColumn(
-            "salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0))))
-        )
-        joined = salted_plays.join(salted_catalog, ["song_id", "salt"], "left")
+    least = max(hot_share * listens.count(), plays_per_task)
+    hot = per_song.where(F.col("plays") > least).collect()
+    salts = F.lit(1)
+    if hot:
+        counts = {r["song_id"]: -(-r["plays"] // plays_per_task) for r in hot}
+        known = F.create_map(*(F.lit(x) for pair in counts.items() for x in pair))
+        salts = F.coalesce(F.try_element_at(known, F.col("song_id")), F.lit(1))
+    spread = F.when(F.col("song_id").isNull(), F.lit(1 << 20)).otherwise(salts)
+    salted_plays = listens.withColumn("salt", F.pmod(F.xxhash64(*LISTEN_COLUMNS), spread))
+    salted_catalog = catalog.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts.cast("bigint") - 1)))
+    joined = salted_plays.join(salted_catalog, ["song_id", "salt"], "left")
     return joined.select(*LISTEN_COLUMNS, *CATALOG_COLUMNS)
 
 

@@ -5,17 +5,15 @@ session starts at the first play and after every gap longer than the session
 gap (30 minutes by default).  Gaps are wall-clock differences of the play
 times as written.
 
-Sessions need each play's predecessor, which a per-listener ranking window
-would find by gathering all of a listener's plays in one task.  Here plays are
-ordered only within (listener, day, hour) buckets, so even a listener holding
-a large share of all plays is spread over thousands of tasks; the first play
-of each bucket takes its predecessor from the last play of the listener's
-previous non-empty bucket, found on a small per-bucket summary.
+Plays in the same second change neither the number of sessions nor their length,
+so each listener is first reduced to distinct seconds.  These are ordered within
+one day at a time, at most 86,400 rows however many plays there are; the first of
+a day takes its predecessor from the last of the listener's previous day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.prepare import timed_listens
@@ -24,30 +22,30 @@ from encore.operators.prepare import timed_listens
 SESSION_GAP_SECONDS = 30 * 60
 
 
+def wall_clock_second(ts: str) -> Column:
+    """Seconds of a zone-less time since 1970, the same in every session time zone."""
+    day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return day * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def play_gaps(listens: DataFrame) -> DataFrame:
-    """Per valid play of a non-null user: ``user_id, ts`` and ``gap_sec``, the
-    seconds since the user's previous play (NULL for the first)."""
+    """Per non-null user and second with a valid play: ``user_id, second`` and ``gap_sec``,
+    the seconds since the user's previous one (NULL for the first)."""
     plays = (
         timed_listens(listens)
-        .where(F.col("user_id").isNotNull())
-        .select("user_id", "ts", F.to_date("ts").alias("day"), "hour")
-    )
-    bucket = ["user_id", "day", "hour"]
-    in_bucket = plays.withColumn(
-        "prev", F.lag("ts").over(Window.partitionBy(*bucket).orderBy("ts"))
-    ).withColumn("last", F.max("ts").over(Window.partitionBy(*bucket)))
-    # The bucket edges come from the same windowed rows, so both sides of the
-    # join below share one scan and one shuffle of the log.
-    edges = in_bucket.select(*bucket, "last").distinct()
-    previous_bucket = edges.select(
-        *bucket,
-        F.lag("last").over(Window.partitionBy("user_id").orderBy("day", "hour")).alias("before"),
+        .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        .select("user_id", wall_clock_second("ts").alias("second"))
+        .distinct()
+        .withColumn("day", F.floor(F.col("second") / 86400))
     )
-    joined = in_bucket.join(previous_bucket, bucket, "left")
-    prev = F.coalesce(F.col("prev"), F.col("before"))
-    return joined.select(
-        "user_id", "ts", F.timestamp_diff("SECOND", prev, F.col("ts")).alias("gap_sec")
+    days = plays.groupBy("user_id", "day").agg(F.max("second").alias("last"))
+    before = days.select(
+        "user_id", "day", F.lag("last").over(Window.partitionBy("user_id").orderBy("day")).alias("before")
     )
+    in_day = F.lag("second").over(Window.partitionBy("user_id", "day").orderBy("second"))
+    joined = plays.withColumn("prev", in_day).join(before, ["user_id", "day"])
+    gap = F.col("second") - F.coalesce("prev", "before")
+    return joined.select("user_id", "second", gap.alias("gap_sec"))
 
 
 def listening_sessions(listens: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +119,11 @@ def conform_saved_favorites(saved: DataFrame) -> DataFrame:
     )
 
 
+def _literal_path(url: str) -> str:
+    """The path behind a file's URL, with the characters escaped that a reader takes for patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(url))
+
+
 def read_saved_parts(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a saved result stored as headered CSV part files under ``path``.
 
@@ -161,7 +168,7 @@ def read_saved_parts(spark: SparkSession, path: str, schema: StructType | None =
         if unusable or (expected is not None and (set(names) != expected or len(names) != len(expected))):
             log.warning("skipping unreadable part %s: header %r", row["file"], row["header"])
             continue
-        by_layout.setdefault(names, []).append(row["file"])
+        by_layout.setdefault(names, []).append(_literal_path(row["file"]))
     if not by_layout:
         raise ValueError(f"no readable CSV part under {path}")
     result = None

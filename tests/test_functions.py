@@ -20,6 +20,8 @@ from encore.sources import conform_columns, conform_saved_favorites, conform_sav
         ("2025-03-01 24:00:00", None),
         ("2025-03-01 23:59:60", None),
         ("2025-03-01", None),
+        ("2025-03-01 10:00:00\n", None),
+        ("2025-03-01 10:00:00\r\n", None),
         ("2025-03-01T10:00:00", None),
         (" 2025-03-01 10:00:00 ", None),
         ("2025-03-01 10:00:00.123", None),
@@ -38,7 +40,8 @@ def test_play_time_is_strict(spark, text, expected):
 @pytest.mark.parametrize(
     "text, expected",
     [("12", 12), ("12.7", 12), ("5.0", 5), (" 20 ", 20), ("-3.9", -3), ("x", 0), ("n/a", 0),
-     ("NaN", 0), ("-", 0), ("", 0), (None, 0), ("Infinity", 0)],
+     ("NaN", 0), ("-", 0), ("", 0), (None, 0), ("Infinity", 0),
+     ("12d", 0), ("0x1p3", 0), ("9007199254740993", 9007199254740993), ("1.5e2", 150), (".9", 0), ("12.99999999999999999999", 12)],
 )
 def test_lenient_count(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
@@ -162,11 +165,27 @@ def test_bucketed_catalog_is_joined_without_shuffling_it(spark, sf001):
     assert rows == per_song.join(load(spark, sf001, "tracks").select("song_id", "genre").distinct(), "song_id", "left").count()
 
 
-def test_hot_songs_are_salted_in_the_enrichment_join(spark, sf001):
-    from encore.plans import jobs
+def test_hot_songs_are_spread_in_the_enrichment_join(spark, sf001):
+    from encore.operators import enrich_listens
+    from encore.sources import load
+
+    listens, tracks = (load(spark, sf001, name) for name in ("listens", "tracks"))
+    plain = enrich_listens(listens, tracks)
+    spread = enrich_listens(listens, tracks, plays_per_task=50)
+    assert "sequence" in physical_plan(spread) and "rand(" not in physical_plan(spread)
+    assert spread.exceptAll(plain).count() == plain.exceptAll(spread).count() == 0
+
 
-    tree = physical_plan(jobs.enrich_listens(spark, sf001)).split("\n\n")[0]
-    join = next(line for line in tree.splitlines() if "Join" in line)
-    assert "LeftOuter" in join
-    details = physical_plan(jobs.enrich_listens(spark, sf001))
-    assert "salt" in details and "rand(" in details
+def test_sessions_do_not_depend_on_the_session_time_zone(spark):
+    from encore.operators import listening_sessions
+
+    # Made-up plays around the hour that New York skips on this day.
+    rows = [("u", "s", f"2025-03-09 {t}:00", 60) for t in ("01:50", "02:10", "02:10", "03:05")]
+    listens = spark.createDataFrame(rows, "user_id string, song_id string, timestamp string, duration_sec int")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert [tuple(r) for r in listening_sessions(listens).collect()] == [("u", 2, 600.0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -154,3 +154,11 @@ def test_chart_data_report_with_saved_loyalty(spark, sf001):
     assert result["loyalty_vs_night_scatter"] == 2
     points = spark.read.option("header", True).csv(os.path.join(out, "loyalty_vs_night_scatter"))
     assert sorted((r["user_id"], float(r["loyalty_score"])) for r in points.collect()) == [("user_a", 0.5), ("user_b", 0.25)]
+
+
+def test_saved_parts_under_a_path_with_special_characters(spark, tmp_path):
+    folder = tmp_path / "a b%20[c]"
+    folder.mkdir()
+    (folder / "part-0 [1].csv").write_text("user,genre,play_count\nu1,Pop,3\n")
+    # The folder is found through its parent: a path given by a caller may itself be a pattern.
+    assert [tuple(r) for r in read_saved_parts(spark, str(tmp_path)).collect()] == [("u1", "Pop", "3")]
