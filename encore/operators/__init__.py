@@ -19,7 +19,7 @@ from encore.operators.approx import (
     approx_song_listeners,
     approx_top_night_owls,
 )
-from encore.operators.catalog import duplicate_catalog_keys, orphan_song_plays, with_catalog
+from encore.operators.catalog import duplicate_catalog_keys, orphan_song_plays, unified_catalog, with_catalog
 from encore.operators.charts import (
     daily_listening_counts,
     hourly_histogram,
@@ -33,6 +33,7 @@ from encore.operators.charts import (
     unit_histogram,
     user_hour_profile,
 )
+from encore.operators.deliveries import deduplicated_plays, overlapping_plays
 from encore.operators.night import (
     night_owl_favorite_genres,
     night_owl_favorite_genres_of,
@@ -100,6 +101,7 @@ from encore.operators.taste import (
     user_favorite_genres,
     user_genre_counts,
 )
+from encore.operators.weekly import listener_retention, weekly_song_chart
 
 __all__ = [
     "approx_song_duration_median",
@@ -111,6 +113,7 @@ __all__ = [
     "bad_timestamp_count",
     "daily_listening_counts",
     "dataset_counts",
+    "deduplicated_plays",
     "duplicate_catalog_keys",
     "enrich_listens",
     "favorite_genre_changes",
@@ -125,6 +128,7 @@ __all__ = [
     "hourly_histogram",
     "late_arrival_counts",
     "listener_profile_of",
+    "listener_retention",
     "listening_sessions",
     "loyal_users",
     "loyalty_by_top_genre",
@@ -149,6 +153,7 @@ __all__ = [
     "night_stats",
     "night_stats_of",
     "orphan_song_plays",
+    "overlapping_plays",
     "parse_listens",
     "play_activity",
     "play_gaps",
@@ -170,6 +175,7 @@ __all__ = [
     "top_night_owls",
     "top_rows",
     "top_songs_per_genre",
+    "unified_catalog",
     "unit_histogram",
     "user_favorite_genres",
     "user_genre_counts",
@@ -180,6 +186,7 @@ __all__ = [
     "user_skip_rates",
     "valid_listens",
     "warn_bad_timestamps",
+    "weekly_song_chart",
     "with_catalog",
     "with_play_hour",
     "with_title_artist",

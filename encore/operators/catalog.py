@@ -1,10 +1,55 @@
-"""Joining counted plays to the catalog, and catalog checks."""
+"""Joining plays, and counts of plays, to the catalog; catalog checks."""
 
 from __future__ import annotations
 
+from unicodedata import category, normalize
+
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from encore.functions import best_of
+
+
+# A song can only be hot with at least this share of all plays, so there are at
+# most 1 / HOT_SONG_SHARE hot songs.
+HOT_SONG_SHARE = 0.001
+# Plays of one song that a join partition should hold at most.
+PLAYS_PER_TASK = 2_000_000
+
+
+def join_catalog(
+    plays: DataFrame,
+    catalog: DataFrame,
+    how: str = "left",
+    hot_share: float = HOT_SONG_SHARE,
+    plays_per_task: int = PLAYS_PER_TASK,
+) -> DataFrame:
+    """Join single plays to ``catalog`` by ``song_id``, spread evenly whatever is played most.
+
+    One small aggregate finds the songs with more than ``plays_per_task`` plays and at
+    least ``hot_share`` of them all, and gives each as many salts as it has
+    ``plays_per_task``.  A play's salt is a hash of its columns, the same at every
+    attempt, and the song's catalog rows are repeated once per salt.  Plays without a
+    song id match nothing and are spread freely.  Counts the plays when called, and
+    per song only if there are enough of them for any song to be hot.
+    """
+    total = plays.count()
+    least = max(hot_share * total, plays_per_task)
+    counts: dict[str, int] = {}
+    if total > least:
+        per_song = plays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count("*").alias("n"))
+        counts = {r["song_id"]: -(-r["n"] // plays_per_task) for r in per_song.where(F.col("n") > least).collect()}
+    salts = F.lit(1)
+    if counts:
+        known = F.create_map(*(F.lit(x) for pair in counts.items() for x in pair))
+        salts = F.coalesce(F.try_element_at(known, F.col("song_id")), F.lit(1))
+    spread = F.when(F.col("song_id").isNull(), F.lit(1 << 20)).otherwise(salts)
+    salted_plays = plays.withColumn("salt", F.pmod(F.xxhash64(*plays.columns), spread))
+    salted_catalog = catalog.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts.cast("bigint") - 1)))
+    return salted_plays.join(salted_catalog, ["song_id", "salt"], how).drop("salt")
 
 
 def catalog_copies(tracks: DataFrame, *attributes: str) -> DataFrame:
@@ -127,3 +172,41 @@ def duplicate_catalog_keys(tracks: DataFrame) -> DataFrame:
         )
         .where(F.col("catalog_rows") > 1)
     )
+
+
+@F.pandas_udf(StringType())
+def label_key(labels: pd.Series) -> pd.Series:
+    """What is left of a label without case, accents, full-width forms and all but letters and digits."""
+
+    def key(label: str | None) -> str:
+        plain = normalize("NFKD", normalize("NFKD", label or "").casefold())
+        return "".join(c for c in plain if category(c)[0] in "LN")
+
+    return labels.map(key)
+
+
+def unified_catalog(tracks: DataFrame) -> DataFrame:
+    """One row per song and one spelling per genre.
+
+    Genre labels with the same :func:`label_key` are one genre, named by the spelling
+    on the most distinct songs (ties to the greatest); a label without letter or digit
+    counts as NULL.  Of several rows of a song, the greatest genre name, title, artist
+    and mood are taken, each by itself, and NULL only when there is nothing else.
+
+    Spark has no function to decompose Unicode text, so the keys come from Python,
+    called once per distinct label rather than per song.
+    """
+    labels = (
+        tracks.where(F.col("genre").isNotNull())
+        .groupBy("genre")
+        .agg(F.countDistinct("song_id").alias("songs"))
+        .withColumn("key", label_key("genre"))
+        .where(F.col("key") != "")
+    )
+    best = labels.groupBy("key").agg(best_of("songs", "genre").alias("best"))
+    names = labels.join(best, "key").select("genre", F.col("best").getField("genre").alias("name"))
+    return (
+        tracks.join(names, "genre", "left")
+        .groupBy("song_id")
+        .agg(*(F.max(c).alias(c) for c in ("title", "artist")), F.max("name").alias("genre"), F.max("mood").alias("mood"))
+    )

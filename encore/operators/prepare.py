@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import is_night, play_hour, play_time
+from encore.operators.catalog import HOT_SONG_SHARE, PLAYS_PER_TASK, join_catalog
 from encore.params import DEFAULTS, check_night_window
 
 log = logging.getLogger(__name__)
@@ -65,13 +66,6 @@ def warn_bad_timestamps(listens: DataFrame) -> int:
     return bad
 
 
-# Songs holding at least this share of all plays are spread over several join
-# partitions; there can be at most 1 / HOT_SONG_SHARE of them.
-HOT_SONG_SHARE = 0.001
-# Plays of one song that a join partition should hold at most.
-PLAYS_PER_TASK = 2_000_000
-
-
 def enrich_listens(
     listens: DataFrame,
     tracks: DataFrame,
@@ -82,29 +76,11 @@ def enrich_listens(
 
     Song ids match as exact text.  A play of an unknown song, or with a NULL song
     id, stays once with NULL catalog fields; a song id listed twice in the
-    catalog repeats the play.  This is the one row-level join of raw plays (the
-    aggregating analyses count plays per song first), so it is spread by a salt: one
-    small aggregate finds the songs holding at least ``hot_share`` of all plays -- at
-    most ``1 / hot_share`` of them -- and gives each as many salts as it has
-    ``plays_per_task``.  A play's salt is a hash of its columns, the same at every
-    attempt, and the song's catalog rows are repeated once per salt.  Plays without a
-    song id match nothing and are spread freely.  Runs two small jobs when called.
+    catalog repeats the play.  Hot songs are spread over several tasks, see
+    :func:`encore.operators.catalog.join_catalog`.
     """
     catalog = tracks.select("song_id", *CATALOG_COLUMNS)
-    per_song = listens.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
-        F.count("*").alias("plays")
-    )
-    least = max(hot_share * listens.count(), plays_per_task)
-    hot = per_song.where(F.col("plays") > least).collect()
-    salts = F.lit(1)
-    if hot:
-        counts = {r["song_id"]: -(-r["plays"] // plays_per_task) for r in hot}
-        known = F.create_map(*(F.lit(x) for pair in counts.items() for x in pair))
-        salts = F.coalesce(F.try_element_at(known, F.col("song_id")), F.lit(1))
-    spread = F.when(F.col("song_id").isNull(), F.lit(1 << 20)).otherwise(salts)
-    salted_plays = listens.withColumn("salt", F.pmod(F.xxhash64(*LISTEN_COLUMNS), spread))
-    salted_catalog = catalog.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts.cast("bigint") - 1)))
-    joined = salted_plays.join(salted_catalog, ["song_id", "salt"], "left")
+    joined = join_catalog(listens.select(*LISTEN_COLUMNS), catalog, "left", hot_share, plays_per_task)
     return joined.select(*LISTEN_COLUMNS, *CATALOG_COLUMNS)
 
 

@@ -1,10 +1,12 @@
 """Genre taste: per-user genre counts, favourites, loyalty and genre-level views.
 
 Every analysis here counts enriched plays: each play paired with every catalog
-row of its song.  Plays are first counted per ``(user_id, song_id)`` -- a map-side
-combined aggregate that collapses a hot listener or hot song to one row per key
-and task -- and only those counts meet the catalog, weighted by how many catalog
-rows share the song and attribute (see :func:`encore.operators.catalog.with_catalog`).
+row of its song.  Where the result is per user, plays meet the catalog one by one,
+with hot songs spread over tasks (:func:`encore.operators.catalog.join_catalog`), and
+are counted per user and genre or artist at once: few plays share both user and
+song, so counting these first would only add a shuffle.  Where the result is per song
+or hour, plays are counted first and the counts meet the catalog, weighted by how many
+catalog rows share the song and attribute (:func:`encore.operators.catalog.with_catalog`).
 """
 
 from __future__ import annotations
@@ -13,10 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import best_of, ratio, ratio_or_zero
-from encore.operators.catalog import weighted, with_catalog
+from encore.operators.catalog import catalog_copies, join_catalog, weighted, with_catalog
 from encore.operators.prepare import timed_listens
 
 
+# What a play needs for these analyses; the duration also spreads repeated plays.
+PLAY = ("user_id", "song_id", "duration_sec")
+
+
 def plays_per_user_song(listens: DataFrame) -> DataFrame:
     """Plays and duration sums per ``(user_id, song_id)``; NULL ids form their own keys."""
     return listens.groupBy("user_id", "song_id").agg(
@@ -28,11 +34,11 @@ def plays_per_user_song(listens: DataFrame) -> DataFrame:
 
 def user_genre_counts(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     """Enriched plays per ``(user_id, genre)``; unknown songs fall under a NULL genre."""
-    per_user_song = listens.groupBy("user_id", "song_id").agg(F.count("*").alias("n"))
+    copies = F.coalesce("copies", F.lit(1).cast("bigint"))
     return (
-        with_catalog(per_user_song, tracks, "genre")
+        join_catalog(listens.select(*PLAY), catalog_copies(tracks, "genre"))
         .groupBy("user_id", "genre")
-        .agg(F.sum(weighted("n")).alias("plays"))
+        .agg(F.sum(copies).alias("plays"))
     )
 
 
@@ -134,19 +140,18 @@ def genre_summary(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per genre: enriched plays, distinct listeners, mean listen time and fans.
 
     Fans are non-null users whose favourite is the genre (NULL matching NULL).
-    Plays are counted per (user, song), joined to the catalog and summed per
-    (user, genre); a window over each user's genre rows -- at most one per
+    Plays are joined to the catalog and summed per (user, genre); a window over each user's genre rows -- at most one per
     genre, so a heavy listener adds few rows -- marks the favourite, and one
     aggregate per genre then yields every column from a single scan.
     """
-    per_user_song = plays_per_user_song(listens)
+    copies = F.coalesce("copies", F.lit(1).cast("bigint"))
     per_genre_user = (
-        with_catalog(per_user_song, tracks, "genre")
+        join_catalog(listens.select(*PLAY), catalog_copies(tracks, "genre"))
         .groupBy("genre", "user_id")
         .agg(
-            F.sum(weighted("n")).alias("plays"),
-            F.sum(F.col("duration_sum") * F.col("copies")).alias("duration_sum"),
-            F.sum(weighted("duration_n")).alias("duration_n"),
+            F.sum(copies).alias("plays"),
+            F.sum(F.col("duration_sec").cast("double") * copies).alias("duration_sum"),
+            F.sum(F.when(F.col("duration_sec").isNotNull(), copies)).alias("duration_n"),
         )
     )
     best = F.max(F.struct("plays", "genre")).over(Window.partitionBy("user_id"))
@@ -187,15 +192,9 @@ def artist_loyalty_scores(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per non-null user: the most played artist among enriched plays with a known
     artist (ties to the greatest name), its plays, the user's enriched plays
     with a known artist, and their ratio."""
-    per_user_song = (
-        listens.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "song_id")
-        .agg(F.count("*").alias("n"))
-    )
-    credited = with_catalog(
-        per_user_song, tracks.where(F.col("artist").isNotNull()), "artist", keep_unmatched=False
-    )
-    per_artist = credited.groupBy("user_id", "artist").agg(F.sum(weighted("n")).alias("plays"))
+    plays = listens.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull()).select(*PLAY)
+    artists = catalog_copies(tracks.where(F.col("artist").isNotNull()), "artist")
+    per_artist = join_catalog(plays, artists, "inner").groupBy("user_id", "artist").agg(F.sum("copies").alias("plays"))
     return (
         per_artist.groupBy("user_id")
         .agg(best_of("plays", "artist").alias("best"), F.sum("plays").alias("total"))

@@ -328,6 +328,34 @@ def daily_listening_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.daily_listening_counts(_plays(spark, tables_dir))
 
 
+# Numbered plays, weeks and the unified catalog
+
+
+def deduplicated_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per numbered play: the delivery received last."""
+    return op.deduplicated_plays(load(spark, tables_dir, "play_deliveries"))
+
+
+def overlapping_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener: plays, those that overlap another, and the most at one moment."""
+    return op.overlapping_plays(load(spark, tables_dir, "play_deliveries"))
+
+
+def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week of first play and later week: how many of its listeners play then."""
+    return op.listener_retention(_plays(spark, tables_dir))
+
+
+def weekly_song_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most played songs of each week with their rank in the week before."""
+    return op.weekly_song_chart(_plays(spark, tables_dir))
+
+
+def unified_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog with one row per song and one spelling per genre."""
+    return op.unified_catalog(_catalog(spark, tables_dir))
+
+
 # Previews: each prints its rows untruncated, then returns them.
 
 
@@ -406,3 +434,9 @@ def clean_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.clean_listens(
         spark, table_path(tables_dir, "listens"), run_folder(spark, "clean_listens")
     )
+
+
+def chart_data_from_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the chart tables that need no play log now; returns loyalty against night share."""
+    loyalty, night = load(spark, tables_dir, "loyalty_saved"), load(spark, tables_dir, "night_owl_saved")
+    return reports.chart_data_from_saved(spark, loyalty, night, run_folder(spark, "chart_data_from_saved"))

@@ -21,6 +21,7 @@ from encore.operators import (
     night_count_histogram,
     night_owls_by_count,
     night_owls_by_proportion,
+    night_profile_from_saved,
     proportions_from_stats,
     top_night_owls,
     with_play_hour,
@@ -35,6 +36,7 @@ from encore.params import DEFAULTS, AnalysisParams
 from encore.sources import (
     conform_saved_favorites,
     conform_saved_loyalty,
+    conform_saved_night,
     read_table,
     schemas,
     write_csv,
@@ -211,6 +213,29 @@ def chart_data_report(
         by_hour.unpersist()
 
 
+def chart_data_from_saved(spark: SparkSession, loyalty: DataFrame, night: DataFrame, out_root: str) -> DataFrame:
+    """Write the chart tables that saved results suffice for; returns the scatter as written.
+
+    ``loyalty`` and ``night`` are saved loyalty and night tables in any naming accepted by
+    :func:`encore.sources.conform_saved_loyalty` and
+    :func:`encore.sources.conform_saved_night`.  Each table is replaced whole.  There is no
+    hourly chart, as saved results hold no play times.
+    """
+    scores = conform_saved_loyalty(loyalty)
+    scores = scores.withColumn("loyalty_score", F.nanvl("loyalty_score", F.lit(0.0)))
+    profile = night_profile_from_saved(conform_saved_night(night))
+    scatter = loyalty_vs_night(scores, profile)
+    charts = {
+        "loyalty_vs_night_scatter": scatter,
+        "night_play_count_histogram": night_count_histogram(profile),
+        f"top_{DEFAULTS.top_night_owls}_night_owls": top_night_owls(profile),
+    }
+    write_results(spark, charts, out_root, "chart")
+    log.warning("no hourly chart: saved results hold no play times")
+    print("Skipped the hourly chart: saved results hold no play times.")
+    return read_table(spark, os.path.join(out_root, "loyalty_vs_night_scatter"), scatter.schema, "csv")
+
+
 def clean_listens(
     spark: SparkSession,
     listens_path: str,

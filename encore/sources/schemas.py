@@ -51,11 +51,23 @@ NIGHT_OWL_SAVED = _schema(
     ("night_play_proportion", DoubleType()),
 )
 
+# Log of numbered plays: one row per delivery, play_id being the same in all of a play's.
+PLAY_DELIVERIES = StructType([StructField("play_id", LongType(), True), *LISTENS.fields])
+
+# Loyalty table saved by an earlier run, with variant column names.
+LOYALTY_SAVED = _schema(
+    ("user_id", StringType()),
+    ("favourite", StringType()),
+    ("genre_loyalty", DoubleType()),
+)
+
 INPUTS = {
     "listens": LISTENS,
     "tracks": TRACKS,
     "fav_genre_saved": FAV_GENRE_SAVED,
     "night_owl_saved": NIGHT_OWL_SAVED,
+    "play_deliveries": PLAY_DELIVERIES,
+    "loyalty_saved": LOYALTY_SAVED,
 }
 
 # Results written by the batch analysis; readers of the output folders rely on

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("listens", "tracks", "fav_genre_saved", "night_owl_saved")
+TABLES = ("listens", "tracks", "fav_genre_saved", "night_owl_saved", "play_deliveries", "loyalty_saved")
 
 
 def data_root() -> str:
