@@ -96,7 +96,6 @@ from encore.operators.taste import (
     loyalty_from_counts,
     loyalty_from_favorites,
     loyalty_from_totals,
-    plays_per_user_song,
     top_songs_per_genre,
     user_favorite_genres,
     user_genre_counts,
@@ -157,7 +156,6 @@ __all__ = [
     "parse_listens",
     "play_activity",
     "play_gaps",
-    "plays_per_user_song",
     "preview_favorite_genres",
     "preview_most_loyal",
     "preview_night_owls_by_count",

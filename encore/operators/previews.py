@@ -14,9 +14,10 @@ def top_rows(result: DataFrame, order: list[Column], n: int = DEFAULTS.preview_r
 
 
 def show_rows(preview: DataFrame, n: int = DEFAULTS.preview_rows) -> DataFrame:
-    """Print ``preview`` untruncated and return it unchanged."""
-    preview.show(n, truncate=False)
-    return preview
+    """Compute the few rows of ``preview`` once, print them untruncated and return them."""
+    rows = preview.sparkSession.createDataFrame(preview.collect(), preview.schema)
+    rows.show(n, truncate=False)
+    return rows
 
 
 def preview_favorite_genres(favorites: DataFrame, n: int = DEFAULTS.preview_rows) -> DataFrame:

@@ -23,15 +23,6 @@ from encore.operators.prepare import timed_listens
 PLAY = ("user_id", "song_id", "duration_sec")
 
 
-def plays_per_user_song(listens: DataFrame) -> DataFrame:
-    """Plays and duration sums per ``(user_id, song_id)``; NULL ids form their own keys."""
-    return listens.groupBy("user_id", "song_id").agg(
-        F.count("*").alias("n"),
-        F.sum(F.col("duration_sec").cast("double")).alias("duration_sum"),
-        F.count("duration_sec").alias("duration_n"),
-    )
-
-
 def user_genre_counts(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     """Enriched plays per ``(user_id, genre)``; unknown songs fall under a NULL genre."""
     copies = F.coalesce("copies", F.lit(1).cast("bigint"))
@@ -172,19 +163,31 @@ def genre_summary(listens: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def artist_play_stats(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per artist (non-null, exact text): enriched plays, distinct listeners,
-    distinct songs and mean listen time."""
-    per_user_song = plays_per_user_song(listens)
-    credited = with_catalog(
-        per_user_song, tracks.where(F.col("artist").isNotNull()), "artist", keep_unmatched=False
+    distinct songs and mean listen time.
+
+    All but the listeners come from counts per song; listeners are counted from
+    distinct pairs of artist and user.
+    """
+    credits = tracks.where(F.col("artist").isNotNull())
+    plays = listens.where(F.col("song_id").isNotNull()).select(*PLAY)
+    duration = F.col("duration_sec").cast("double")
+    per_song = plays.groupBy("song_id").agg(
+        F.count("*").alias("n"), F.sum(duration).alias("duration_sum"), F.count("duration_sec").alias("duration_n")
+    )
+    per_artist = (
+        with_catalog(per_song, credits, "artist", keep_unmatched=False)
+        .groupBy("artist")
+        .agg(
+            F.sum(weighted("n")).alias("plays"),
+            F.count("*").alias("songs"),
+            F.try_divide(F.sum(weighted("duration_sum")), F.sum(weighted("duration_n")).cast("double")).alias("avg_duration_sec"),
+        )
     )
-    return credited.groupBy("artist").agg(
-        F.sum(weighted("n")).alias("plays"),
-        F.countDistinct("user_id").alias("listeners"),
-        F.countDistinct("song_id").alias("songs"),
-        F.try_divide(
-            F.sum(F.col("duration_sum") * F.col("copies")),
-            F.sum(weighted("duration_n")).cast("double"),
-        ).alias("avg_duration_sec"),
+    known = plays.where(F.col("user_id").isNotNull())
+    pairs = join_catalog(known, catalog_copies(credits, "artist"), "inner").select("artist", "user_id").distinct()
+    listeners = pairs.groupBy("artist").agg(F.count("*").alias("listeners"))
+    return per_artist.join(listeners, "artist", "left").select(
+        "artist", "plays", F.coalesce("listeners", F.lit(0).cast("bigint")).alias("listeners"), "songs", "avg_duration_sec"
     )
 
 
@@ -309,7 +312,6 @@ __all__ = [
     "loyalty_from_counts",
     "loyalty_from_favorites",
     "loyalty_from_totals",
-    "plays_per_user_song",
     "top_songs_per_genre",
     "user_favorite_genres",
     "user_genre_counts",

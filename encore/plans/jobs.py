@@ -62,9 +62,8 @@ def valid_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bad_timestamp_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts plays without a valid time, warning when there are any."""
-    plays = _plays(spark, tables_dir)
-    op.warn_bad_timestamps(plays)
-    return op.bad_timestamp_count(plays)
+    bad = op.warn_bad_timestamps(_plays(spark, tables_dir))
+    return spark.createDataFrame([(bad,)], "bad_timestamps bigint")
 
 
 def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,29 +359,29 @@ def unified_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_favorite_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Print ``preview`` untruncated and return it unchanged."""
+    """Print and return the ten favourite-genre rows with the smallest user ids."""
     return op.show_rows(op.preview_favorite_genres(user_favorite_genres(spark, tables_dir)))
 
 
 def preview_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attach title and artist of every catalog row of each song; NULL when unknown."""
+    """Print and return the ten most played songs with their titles and artists."""
     plays, catalog = _plays(spark, tables_dir), _catalog(spark, tables_dir)
     table = op.with_title_artist(op.song_stats(plays), catalog)
     return op.show_rows(op.preview_top_songs(table))
 
 
 def preview_most_loyal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Print ``preview`` untruncated and return it unchanged."""
+    """Print and return the ten highest loyalty scores."""
     return op.show_rows(op.preview_most_loyal(genre_loyalty_scores(spark, tables_dir)))
 
 
 def preview_night_owls_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Print ``preview`` untruncated and return it unchanged."""
+    """Print and return the ten night owls with the most night plays."""
     return op.show_rows(op.preview_night_owls_by_count(night_owls_by_count(spark, tables_dir)))
 
 
 def preview_night_owls_by_proportion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Print ``preview`` untruncated and return it unchanged."""
+    """Print and return the ten night owls with the highest night share."""
     return op.show_rows(
         op.preview_night_owls_by_proportion(night_owls_by_proportion(spark, tables_dir))
     )

@@ -6,7 +6,7 @@ import logging
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -124,6 +124,32 @@ def _literal_path(url: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(url))
 
 
+def _part_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """Reader of headered CSV parts with these columns; quoted values may hold line breaks."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+    )
+
+
+def _broken_parts(spark: SparkSession, names: tuple[str, ...], files: list[str]) -> set[str]:
+    """Those of ``files`` with a row that has more or fewer fields than the header names."""
+    mark = next(c for c in ("_malformed", "_malformed_row", "_malformed_row_") if c not in names)
+    fields = [StructField(n, StringType(), True) for n in (*names, mark)]
+    rows = _part_reader(spark, StructType(fields)).option("columnNameOfCorruptRecord", mark).csv(files)
+    broken = (
+        rows.select("*", F.col("_metadata.file_path").alias("_part"))
+        .where(F.col(mark).isNotNull())
+        .groupBy("_part")
+        .agg(F.count(F.col(f"`{names[0]}`")))
+    )
+    # At most one row per part file, as with the headers.
+    return {_literal_path(r["_part"]) for r in broken.collect()}
+
+
 def read_saved_parts(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a saved result stored as headered CSV part files under ``path``.
 
@@ -132,8 +158,9 @@ def read_saved_parts(spark: SparkSession, path: str, schema: StructType | None =
     header of every part is read first (one distributed pass over the text), the
     parts are grouped by header layout, and each layout is read with the
     declared types in its own column order, then all are combined by name.
-    Parts whose header does not name exactly the declared columns are skipped
-    with a warning.  An empty field is NULL.  Without a ``schema`` every header
+    Parts whose header does not name exactly the declared columns, and parts with a
+    row that has more or fewer fields than the header, are skipped as a whole with a
+    warning; finding these takes one more pass.  An empty field is NULL.  Without a ``schema`` every header
     layout is accepted: columns are read as text and combined by name, a
     column missing from some parts being NULL there.
 
@@ -169,6 +196,13 @@ def read_saved_parts(spark: SparkSession, path: str, schema: StructType | None =
             log.warning("skipping unreadable part %s: header %r", row["file"], row["header"])
             continue
         by_layout.setdefault(names, []).append(_literal_path(row["file"]))
+    for names, files in list(by_layout.items()):
+        broken = _broken_parts(spark, names, files)
+        for file in sorted(broken):
+            log.warning("skipping part %s: it has rows that do not fit its header", file)
+        by_layout[names] = [f for f in files if f not in broken]
+        if not by_layout[names]:
+            del by_layout[names]
     if not by_layout:
         raise ValueError(f"no readable CSV part under {path}")
     result = None
@@ -178,14 +212,7 @@ def read_saved_parts(spark: SparkSession, path: str, schema: StructType | None =
             layout_schema = StructType([types[n] for n in names])
         else:
             layout_schema = StructType([StructField(n, StringType(), True) for n in names])
-        part = (
-            spark.read.schema(layout_schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(files)
-        )
+        part = _part_reader(spark, layout_schema).csv(files)
         if schema is not None:
             part = part.select([f.name for f in schema.fields])
         result = part if result is None else result.unionByName(part, allowMissingColumns=True)
