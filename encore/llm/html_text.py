@@ -2,8 +2,9 @@
 
 A page is read once, tag by tag, into blocks of text. What decides about a block is how many
 words it has, how many of them are links, the same of the blocks before and after it, and
-whether an enclosing element announces an article or something beside one. The tree is trained
-on the labelled blocks in ``page_blocks.csv``.
+whether an enclosing element announces an article or something beside one. Forms and names such
+as ``sidebar`` also occur on elements around a whole page, so for them it counts how much of the
+text lies outside. The tree is trained on the labelled blocks in ``page_blocks.csv``.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ _BLOCKS = frozenset(
     " h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _ARTICLE = frozenset("article main".split())
-_BESIDE = frozenset("aside dialog footer form header menu nav".split())
-#: Words in names of elements that hold an article, or something beside one.
+_BESIDE = frozenset("aside dialog footer header menu nav".split())
+#: Words in names of elements that hold an article, or often something beside one.
 _ARTICLE_NAMES = frozenset("article entry main post story".split())
 _BESIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary consent"
@@ -48,6 +49,8 @@ _BESIDE_NAMES = frozenset(
     " notice notices pager pagination popup promo promotion promotions recommended related replies reply search share sharing"
     " sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+#: Words outside links that make a block in no article count as text of the page, unlike a slogan or a copyright line.
+_PARAGRAPH = 10
 
 
 @dataclass
@@ -93,36 +96,58 @@ def block_tree() -> Node:
     return grow(rows[:, :-1], rows[:, -1])
 
 
-def _place(tag: str, rest: str, outer: int) -> int:
-    """1 within an article, -1 beside one, 0 if nothing tells; what lies beside an article stays there."""
-    if outer < 0:
-        return outer
-    if tag in _BESIDE and not (tag == "header" and outer > 0):
-        return -1
+def _place(tag: str, rest: str, outer: int) -> tuple[int, bool]:
+    """1 within an article, -1 beside one, 0 if nothing tells; and whether the element may be a wrapper of something beside one."""
+    if outer < 0 or tag in _BESIDE and not (tag == "header" and outer > 0):
+        return -1, False
+    place = 1 if tag in _ARTICLE else outer
     if rest and tag not in ("html", "body"):
+        if _HIDDEN.search(rest):
+            return -1, False
         names = {w for value in _NAMES.findall(rest) for w in _WORD.findall(value.lower())}
-        if names & _BESIDE_NAMES or _HIDDEN.search(rest):
-            return -1
+        # The names of an article may include its topics.
+        if names & _BESIDE_NAMES and tag != "main" and not (tag == "article" and names & _ARTICLE_NAMES):
+            return place, True
         if names & _ARTICLE_NAMES:
-            return 1
-    return 1 if tag in _ARTICLE else outer
+            place = 1
+    return place, tag == "form"
 
 
-def page_blocks(html: str) -> tuple[list[str], list[tuple[int, int, float]]]:
-    """Text of each block of a page, and its place, words and share of words in links."""
+@dataclass
+class Wrapper:
+    """A form, or an element named like something beside an article; the first one stands for the page."""
+
+    outer: int = 0
+    late: bool = False  #: begins after an article
+    own: int = 0  #: words of its text, without that of wrappers in it
+    inside: int = 0
+    outside: int = 0  #: words of text in the wrappers around it
+
+
+def page_blocks(html: str) -> tuple[list[str], list[tuple[float, int, float]]]:
+    """Text of each block of a page, and its place, words and share of words in links.
+
+    The place is 1 within an article, -1 beside one, 0 if nothing tells; in a wrapper it is minus
+    the share of the page's text that lies outside.
+    """
     texts: list[str] = []
-    facts: list[tuple[int, int, float]] = []
+    facts: list[tuple[int, int, float, int]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
-    opened: list[tuple[str, int]] = [("", 0)]
+    opened: list[tuple[str, int, int]] = [("", 0, 0)]
+    wrappers = [Wrapper()]
+    article = False
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
+            _, place, wrapper = opened[-1]
             texts.append(text)
-            facts.append((opened[-1][1], words, min(1.0, linked / words)))
+            facts.append((place, words, min(1.0, linked / words), wrapper))
+            if place > 0 or place == 0 and words - linked >= _PARAGRAPH:
+                wrappers[wrapper].own += max(0, words - linked)
         parts.clear()
         linked = 0
 
@@ -142,13 +167,28 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[int, int, float]]]:
                 if opened[-1][0] == "p" or tag == "li" == opened[-1][0]:
                     opened.pop()
                 if tag != "hr":
-                    opened.append((tag, _place(tag, found["rest"], opened[-1][1])))
-            elif any(tag == name for name, _ in opened):
+                    _, outer, wrapper = opened[-1]
+                    place, named = _place(tag, found["rest"], outer)
+                    if named:
+                        wrappers.append(Wrapper(wrapper, article))
+                        wrapper = len(wrappers) - 1
+                    elif place > 0 and (tag == "main" or tag == "article" and not wrappers[wrapper].late):
+                        wrapper = 0  # unlike comments after an article, it is one itself, whatever it is wrapped in
+                    article |= tag == "article" and place > 0
+                    opened.append((tag, place, wrapper))
+            elif any(tag == name for name, *_ in opened):
+                article |= tag == "main"
                 while opened.pop()[0] != tag:
                     pass
     parts.append(html[at:])
     close()
-    return texts, facts
+    for one in wrappers[1:]:
+        one.outside = wrappers[one.outer].outside + wrappers[one.outer].own
+    for one in reversed(wrappers[1:]):
+        one.inside += one.own
+        wrappers[one.outer].inside += one.inside
+    outside = [one.outside / max(1, one.outside + one.inside) for one in wrappers]
+    return texts, [(place if place < 0 else -outside[wrapper] or place, words, links) for place, words, links, wrapper in facts]
 
 
 def main_texts(pages: list[str | None]) -> list[str]:

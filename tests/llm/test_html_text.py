@@ -21,6 +21,19 @@ def test_page_without_telling_elements():
     assert main_texts([page]) == [f"A headline {LONG} {LONG}"]
 
 
+def test_article_in_wrappers_named_like_something_beside_it():
+    article, comments = f"<h1>A headline</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p>", f"<section id='comments'><article><p>Great {LONG}</p></article></section>"
+    around = f"<div class='sidebar'><p>Widget {LONG}</p></div>"
+    for wrapped in (
+        f"<form id='page'><div>{article}</div>{around}</form>",
+        f"<form id='page'><article>{article}</article>{comments}</form>",
+        f"<div class='has-sidebar'><div>{article}</div>{around}</div>",
+        f"<div class='content-sidebar-wrap'><main>{article}</main>{around}</div>{comments * 9}",
+        f"<article class='post category-social'>{article}</article>{comments}",
+    ):
+        assert main_texts([f"<body><div>My site</div>{wrapped}<div>Copyright of somebody</div></body>"]) == [f"A headline {LONG} Short. {LONG}"]
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "<p", "<p>unclosed " + LONG, "</div></p>" + LONG, "<article>a < b &am &#x41; &bogus;</article>", "<a href='" + "x" * 50_000, "<article>" + "<p>x" * 20_000]
     rows = extract_text(spark.createDataFrame([(i, h) for i, h in enumerate(odd)], "page_id int, html string").selectExpr("*", "1 as TEXT")).orderBy("page_id").collect()
