@@ -26,10 +26,12 @@ from encore.llm.text import append_columns, sliced
 #: Elements whose content is never text of the page.
 _SKIPPED = "script|style|noscript|template|textarea|title|svg|math|iframe|object|select|button|canvas|audio|video"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<skipped>{_SKIPPED})\b[^>]*>.*?(?:</(?P=skipped)\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>"']++|"[^"]*"|'[^']*')*+(?<=/)>"""
+    rf"|<(?P<skipped>{_SKIPPED})(?=[\s/>])[^>]*>.*?(?:</(?P=skipped)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
+_LINK = re.compile(r"""(?:^|[\s"'/])href\s*=""", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -158,7 +160,7 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[float, int, float]]]:
         at = found.end()
         tag = (found["tag"] or "").lower()
         if tag == "a":
-            in_link = not found["end"]
+            in_link = not found["end"] and bool(_LINK.search(found["rest"]))
         elif tag == "br":
             parts.append(" ")
         elif tag in _BLOCKS:

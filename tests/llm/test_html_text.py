@@ -34,6 +34,12 @@ def test_article_in_wrappers_named_like_something_beside_it():
         assert main_texts([f"<body><div>My site</div>{wrapped}<div>Copyright of somebody</div></body>"]) == [f"A headline {LONG} Short. {LONG}"]
 
 
+def test_text_after_tags_that_hold_none():
+    for tag in ("<svg class='a > b' />", "<math/>", "<svg-icon name='x'></svg-icon>", "<video-player>", "<a name='s1'/>", "<a id=s2 data-href='x'>"):
+        assert main_texts([f"<article><p>{LONG}</p>{tag}<p>{LONG}</p><p>{LONG}</p></article>"]) == [f"{LONG} {LONG} {LONG}"], tag
+    assert main_texts([f"<article><p>{LONG}</p><svg width='1'><path d='M0'/><text>no</text></svg><p>{LONG}</p></article>"]) == [f"{LONG} {LONG}"]
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "<p", "<p>unclosed " + LONG, "</div></p>" + LONG, "<article>a < b &am &#x41; &bogus;</article>", "<a href='" + "x" * 50_000, "<article>" + "<p>x" * 20_000]
     rows = extract_text(spark.createDataFrame([(i, h) for i, h in enumerate(odd)], "page_id int, html string").selectExpr("*", "1 as TEXT")).orderBy("page_id").collect()
