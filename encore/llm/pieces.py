@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import Any
 from unicodedata import category
 
 import numpy as np
@@ -114,11 +115,11 @@ def _endings(points: np.ndarray, kind: np.ndarray, first: np.ndarray, new: np.nd
         new[after] = True
 
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[str, Any] = {}
 
 
-def remembered(name: str, make: Callable[[], Encoder]) -> Encoder:
-    """The encoder of that name in this worker, which keeps what it learned for the next task."""
+def remembered[T](name: str, make: Callable[[], T]) -> T:
+    """The encoder, or tokenizers, of that name in this worker, which keeps what it learned for the next task."""
     if name not in _encoders:
         _encoders.clear()
         _encoders[name] = make()
