@@ -16,8 +16,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from hashlib import sha256
+from itertools import chain
 from os import environ, path
-from random import getrandbits
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +34,14 @@ from encore.llm.text import buffers, gather, per_row, sliced
 RANGE_BYTES = 1 << 16
 #: Fragments that a task joins to one.
 _JOINED = 8
-#: Links of documents that look up counts together, and tokens that are worked on at a time.
-_BLOCK_LINKS = 4_000_000
-_SLICE_TOKENS = 500_000
-#: Bytes of distinct words that a worker remembers.
-_REMEMBERED = 1 << 25
+#: Bytes of texts that look up counts together, and of those that are worked on at a time.
+BLOCK_BYTES = 1 << 24
+_SLICE_BYTES = 1 << 20
+#: Characters of distinct words that a worker remembers.
+_REMEMBERED = 1 << 20
 
-_ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>, links array<long>"
+_TOKENS = "doc_id long, text string, a array<int>, b array<int>, right boolean"
 _FRAGMENT = "row string, doc_id long, at long, head binary, cut boolean, a array<int>, b array<int>, tail binary, right boolean"
-_LINKED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>, block long"
 
 # Bytes that end a character which is no white space. Some letters end like white space does; they are left out.
 _SOLID = np.zeros(256, bool)
@@ -97,11 +96,15 @@ class Tokenizers:
         a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
         # The other tokenizer puts the first blank there itself, but not before an empty text.
         b = [ids or [self.blank] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]
-        same = [b"".join(map(self.a_bytes.__getitem__, x)) == w.encode() == b"".join(map(self.b_bytes.__getitem__, y)) for w, x, y in zip(words, a, b, strict=True)]
+        spelt = (b"".join(map(table.__getitem__, chain.from_iterable(ids))) for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+        if all(x == "".join(words).encode() for x in spelt):
+            same = [True] * len(words)
+        else:
+            same = [b"".join(map(self.a_bytes.__getitem__, x)) == w.encode() == b"".join(map(self.b_bytes.__getitem__, y)) for w, x, y in zip(words, a, b, strict=True)]
         self.right = np.concatenate([self.right, np.array(same, bool)])
         for i, ids in enumerate((a, b)):
             old, sizes = self.found[i], np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((t for x in ids for t in x), np.int32, int(sizes.sum()))
+            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
             self.found[i] = Tokens(np.concatenate([old.ids, flat]), np.concatenate([old.offsets, old.offsets[-1] + np.cumsum(sizes)]))
         self.known |= {w: len(self.known) + i for i, w in enumerate(words)}
         self.held += sum(map(len, words))
@@ -111,7 +114,9 @@ class Tokenizers:
         if self.held > _REMEMBERED:
             self._forget()
         data, offsets = buffers(texts)
-        starts = np.unique(np.concatenate([offsets, cuts(data)]))
+        first = np.zeros(len(data) + 1, bool)
+        first[offsets] = first[cuts(data)] = True
+        starts = np.flatnonzero(first)
         words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
         distinct = words.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
@@ -180,7 +185,9 @@ def _aligned(ids: pa.Array, a: Tokens, b: Tokens, right: np.ndarray, tokenizers:
     a, b = (Tokens(x.ids[np.repeat(right, np.diff(x.offsets))], np.concatenate([[0], np.cumsum(np.diff(x.offsets) * right)])) for x in (a, b))
     # All documents together make one sequence of bytes; at the end of each, tokens of both kinds end.
     a_ends, b_ends = np.cumsum(tokenizers.a_lengths[a.ids]), np.cumsum(tokenizers.b_lengths[b.ids])
-    ends = np.union1d(a_ends, b_ends)
+    any_end = np.zeros(int(a_ends[-1]) + 1 if len(a_ends) else 0, bool)
+    any_end[a_ends] = any_end[b_ends] = True
+    ends = np.flatnonzero(any_end)
     a_at, b_at = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
     links = a.ids[a_at].astype(np.int64) << 32 | b.ids[b_at]
     both = np.flatnonzero((a_ends[a_at] == ends) & (b_ends[b_at] == ends)) if len(ends) else np.zeros(0, int)
@@ -192,73 +199,105 @@ def _aligned(ids: pa.Array, a: Tokens, b: Tokens, right: np.ndarray, tokenizers:
     return pa.RecordBatch.from_arrays(columns, names=["doc_id", "a_ids", "b_ids", "a_counts", "b_counts", "links"])
 
 
-def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
-    """The tokens of each text by two tokenizers, and how they go together.
+class Alignment:
+    """Both tokenizers for use in tasks; their files are read on the driver only."""
 
-    ``first`` is the path of a byte-level BPE tokenizer file in JSON, ``second`` that of a
-    sentencepiece model; both are read on the driver only. Returns doc_id, ``a_ids`` and ``b_ids``,
-    how many of them each group has (``a_counts``, ``b_counts``), and a number for each link, the A
-    id times 2 to the 32nd plus the B id. A text has no tokens if it is null or empty or if either
-    tokenizer's tokens don't spell it. Rows that repeat an id, or have none, each have their own
-    result. Other columns are ignored.
-    """
-    with open(first, encoding="utf-8") as a, open(second, "rb") as b:
-        shared = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
+    def __init__(self, spark: SparkSession, first: str, second: str) -> None:
+        with open(first, encoding="utf-8") as a, open(second, "rb") as b:
+            self.files = spark.sparkContext.broadcast((a.read(), b.read()))
+        self.name = f"aligned {first} {second}"
 
-    def tokenizers() -> Tokenizers:
-        return remembered(f"aligned {first} {second}", lambda: Tokenizers(*shared.value))
+    @property
+    def tokenizers(self) -> Tokenizers:
+        return remembered(self.name, lambda: Tokenizers(*self.files.value))
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Groups and links of documents that have a text, or tokens found before."""
+        tokenizers = self.tokenizers
+        for batch in sliced(batches, "text", _SLICE_BYTES):
             text = batch.column("text").fill_null("")
             text = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise("", text, " "))
-            yield _aligned(batch.column("doc_id"), *tokenizers().encode(text), tokenizers())
-
-    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
-                data, row = b" " + text.encode(), uuid.uuid4().hex
-                parts = [data[i : i + RANGE_BYTES] for i in range(0, len(data), RANGE_BYTES)]
-                yield pa.RecordBatch.from_pydict({"row": [row] * len(parts), "doc_id": pa.array([doc_id] * len(parts), pa.int64()), "at": range(len(parts)), "data": parts})
-
-    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield as_row(Fragment.read(row["data"], tokenizers()), row)
-
-    def as_row(found: Fragment, row: dict[str, object]) -> pa.RecordBatch:
-        columns = {"row": [row["row"]], "doc_id": pa.array([row["doc_id"]], pa.int64()), "at": [row["at"]]}
-        lists = {x: _lists(getattr(found, x), np.array([0, len(getattr(found, x))]), pa.int32()) for x in ("a", "b")}
-        return pa.RecordBatch.from_pydict({**columns, "head": [found.head], "cut": [found.cut], **lists, "tail": [found.tail], "right": [found.right]})
-
-    def join(group: pa.Table) -> pa.Table:
-        group = group.sort_by("at")
-        arrays = [{x: group.column(x)[i].values.to_numpy() for x in ("a", "b")} for i in range(group.num_rows)]
-        rows = group.select(["row", "doc_id", "at", "head", "cut", "tail", "right"]).to_pylist()
-        parts = [Fragment(r["head"], r["cut"], x["a"], x["b"], r["tail"], r["right"]) for r, x in zip(rows, arrays, strict=True)]
-        found = reduce(lambda x, y: x.joined(y, tokenizers()), parts)
-        return pa.Table.from_batches([as_row(found, {**rows[0], "at": rows[0]["at"] // _JOINED})])
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, r in enumerate(batch.select(["head", "cut", "tail", "right"]).to_pylist()):
-                arrays = (batch.column(x)[i].values.to_numpy() for x in ("a", "b"))
-                found = Fragment(r["head"], r["cut"], *arrays, r["tail"], r["right"]).whole(tokenizers())
-                tokens = (Tokens(x, np.array([0, len(x)])) for x in (found.a, found.b))
-                yield _aligned(batch.column("doc_id").slice(i, 1), *tokens, np.array([found.right]), tokenizers())
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    long = F.coalesce(F.octet_length("text") >= RANGE_BYTES, F.lit(False))
-    short = rows.where(~long).mapInArrow(align, _ALIGNED)
-    parts = written(rows.where(long).mapInArrow(ranges, "row string, doc_id long, at long, data binary"), "text-ranges")
-    most = parts.agg(F.max("at")).first()[0]
-    if most is None:
-        return short
-    found = parts.repartition("row", "at").mapInArrow(fragments, _FRAGMENT)
-    while most:
-        found = found.groupBy("row", F.floor(F.col("at") / _JOINED)).applyInArrow(join, _FRAGMENT)
-        most //= _JOINED
-    return short.union(found.mapInArrow(close, _ALIGNED))
+            some = batch.column("right").is_valid().to_numpy(zero_copy_only=False)
+            if not some.any():
+                yield _aligned(batch.column("doc_id"), *tokenizers.encode(text), tokenizers)
+                continue
+            for start, end in zip(*(np.concatenate(x) for x in (([0], np.flatnonzero(np.diff(some)) + 1), (np.flatnonzero(np.diff(some)) + 1, [len(some)]))), strict=True):
+                ids = batch.column("doc_id").slice(start, end - start)
+                if some[start]:
+                    lists = (batch.column(c).slice(start, end - start) for c in ("a", "b"))
+                    found = (Tokens(x.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(x).to_numpy())])) for x in lists)
+                    yield _aligned(ids, *found, batch.column("right").slice(start, end - start).to_numpy(zero_copy_only=False), tokenizers)
+                else:
+                    yield _aligned(ids, *tokenizers.encode(text.slice(start, end - start)), tokenizers)
+
+    def long_documents(self, docs: DataFrame) -> DataFrame:
+        """Tokens of very long texts, each read in ranges by many tasks."""
+
+        def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
+                    data, row = b" " + text.encode(), uuid.uuid4().hex
+                    parts = [data[i : i + RANGE_BYTES] for i in range(0, len(data), RANGE_BYTES)]
+                    yield pa.RecordBatch.from_pydict({"row": [row] * len(parts), "doc_id": pa.array([doc_id] * len(parts), pa.int64()), "at": range(len(parts)), "data": parts})
+
+        def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    yield _as_row(Fragment.read(row["data"], self.tokenizers), row)
+
+        def join(group: pa.Table) -> pa.Table:
+            group = group.sort_by("at")
+            rows = group.select(["row", "doc_id", "at"]).to_pylist()
+            found = reduce(lambda x, y: x.joined(y, self.tokenizers), (part for batch in group.to_batches() for part in _as_fragments(batch)))
+            return pa.Table.from_batches([_as_row(found, {**rows[0], "at": rows[0]["at"] // _JOINED})])
+
+        def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i, part in enumerate(_as_fragments(batch)):
+                    found = part.whole(self.tokenizers)
+                    columns = [batch.column("doc_id").slice(i, 1), pa.array([None], pa.string()), *(_lists(x, np.array([0, len(x)]), pa.int32()) for x in (found.a, found.b)), pa.array([found.right])]
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "a", "b", "right"])
+
+        parts = written(docs.mapInArrow(ranges, "row string, doc_id long, at long, data binary"), "text-ranges")
+        most = parts.agg(F.max("at")).first()[0] or 0
+        found = parts.repartition("row", "at").mapInArrow(fragments, _FRAGMENT)
+        while most:
+            found = found.groupBy("row", F.floor(F.col("at") / _JOINED)).applyInArrow(join, _FRAGMENT)
+            most //= _JOINED
+        return written(found.mapInArrow(close, _TOKENS), "long-documents")
+
+    def prepared(self, docs: DataFrame) -> DataFrame:
+        """What :meth:`read` takes: texts, and tokens instead of very long ones."""
+        rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        long = F.coalesce(F.octet_length("text") >= RANGE_BYTES, F.lit(False))
+        none = (F.lit(None).cast(kind).alias(name) for name, kind in (("a", "array<int>"), ("b", "array<int>"), ("right", "boolean")))
+        return rows.where(~long).select("*", *none).union(self.long_documents(rows.where(long)))
+
+
+def _as_row(found: Fragment, row: dict[str, object]) -> pa.RecordBatch:
+    columns = {"row": [row["row"]], "doc_id": pa.array([row["doc_id"]], pa.int64()), "at": [row["at"]]}
+    lists = {x: _lists(getattr(found, x), np.array([0, len(getattr(found, x))]), pa.int32()) for x in ("a", "b")}
+    return pa.RecordBatch.from_pydict({**columns, "head": [found.head], "cut": [found.cut], **lists, "tail": [found.tail], "right": [found.right]})
+
+
+def _as_fragments(batch: pa.RecordBatch) -> Iterator[Fragment]:
+    for i, r in enumerate(batch.select(["head", "cut", "tail", "right"]).to_pylist()):
+        a, b = (batch.column(x)[i].values.to_numpy() for x in ("a", "b"))
+        yield Fragment(r["head"], r["cut"], a, b, r["tail"], r["right"])
+
+
+def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
+    """The tokens of each text by two tokenizers, and how they go together.
+
+    ``first`` is the path of a byte-level BPE tokenizer file in JSON, ``second`` that of a
+    sentencepiece model. Returns doc_id, ``a_ids`` and ``b_ids``, how many of them each group has
+    (``a_counts``, ``b_counts``), and a number for each link, the A id times 2 to the 32nd plus the
+    B id. A text has no tokens if it is null or empty or if either tokenizer's tokens don't spell
+    it. Rows that repeat an id, or have none, each have their own result. Other columns are ignored.
+    """
+    found = Alignment(docs.sparkSession, first, second)
+    schema = "doc_id long, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>, links array<long>"
+    return found.prepared(docs).mapInArrow(found.read, schema)
 
 
 def _group_texts(batch: pa.RecordBatch, numbers: Strings) -> Iterator[bytes]:
@@ -279,76 +318,52 @@ def _group_texts(batch: pa.RecordBatch, numbers: Strings) -> Iterator[bytes]:
         yield data[start : max(start, end - 1)].tobytes()
 
 
-def _few(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose lists have at most so many entries, or of a single row."""
-    for batch in batches:
-        ends, at = np.cumsum(pc.list_value_length(batch.column(column)).to_numpy()), 0
-        while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
-            yield batch.slice(at, to - at)
-            at = to
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
+def link_counts(docs: DataFrame, first: str, second: str) -> DataFrame:
     """Size of each document's alignment, and how common its links are in all documents.
 
-    A link counts as often as its pair of ids is linked in all documents. ``n_best`` is the number of
-    a document's links that no other link of the same B id surpasses, ``count_sum`` the sum of its
-    links' counts. ``groups_sha256`` is the digest of its groups as text, empty without tokens.
-    """
+    Tokenizers and rows are those of :func:`align_tokens`. A link counts as often as its pair of ids
+    is linked in all documents. ``n_best`` is the number of a document's links that no other link of
+    the same B id surpasses, ``count_sum`` the sum of its links' counts. ``groups_sha256`` is the
+    digest of its groups as text, empty without tokens.
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, block, held = Strings([str(i) for i in range(1 << 16)]), getrandbits(62), 0
-        for batch in _few(batches, "links", _SLICE_TOKENS):
-            sizes = [pc.list_value_length(batch.column(c)).cast("int64") for c in ("a_ids", "b_ids", "a_counts", "links")]
+    Documents are dealt into blocks. A block looks up each of its distinct links once, so its texts
+    are tokenized twice but its many links are never moved.
+    """
+    found = Alignment(docs.sparkSession, first, second)
+    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    rows = found.prepared(docs)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+
+    def distinct(block: pa.Table) -> pa.Table:
+        parts = [np.unique(b.column("links").flatten().to_numpy(), return_counts=True) for b in found.read(iter(block.to_batches()))]
+        links, times = (np.concatenate(x) for x in zip(*parts, strict=True))
+        links, number = np.unique(links, return_inverse=True)
+        times = np.bincount(number, times, len(links)).astype(np.int64)
+        return pa.table({"block": pa.array(np.full(len(links), block.column("block")[0].as_py())), "link": links, "times": times})
+
+    def look_up(block: pa.Table, known: pa.Table) -> pa.Table:
+        known, numbers = known.sort_by("link"), Strings([str(i) for i in range(1 << 16)])
+        links, count, best = (known.column(c).to_numpy() for c in ("link", "count", "best"))
+        parts = []
+        for batch in found.read(iter(block.to_batches())):
+            at = np.searchsorted(links, batch.column("links").flatten().to_numpy())
+            sizes = {n: pc.list_value_length(batch.column(c)).cast("int64") for n, c in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_counts"), ("n_links", "links"))}
+            offsets = np.concatenate([[0], np.cumsum(sizes["n_links"].to_numpy())])
             digests = [sha256(x).hexdigest() if x else "" for x in _group_texts(batch, numbers)]
-            held += len(batch.column("links").flatten())
-            blocks = pa.array([block] * batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *sizes, pa.array(digests), batch.column("links"), blocks], names=_names(_LINKED))
-            if held > _BLOCK_LINKS:
-                block, held = getrandbits(62), 0
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = None, []
-        for batch in batches:
-            of = batch.column("block").to_numpy()
-            starts = np.flatnonzero(np.diff(of, prepend=-1))
-            for start, end in zip(starts, [*starts[1:], len(of)], strict=True):
-                if of[start] != block:
-                    yield from counted(block, held)
-                    block, held = of[start], []
-                held.append(batch.column("links").slice(start, end - start).flatten().to_numpy())
-        yield from counted(block, held)
-
-    def counted(block: int | None, held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if block is not None:
-            links, times = np.unique(np.concatenate(held), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(links), block)), pa.array(links), pa.array(times)], names=["block", "link", "times"])
-
-    docs = written(aligned.mapInArrow(digest, _LINKED), "token-links")
-    links = written(docs.select("block", "links").mapInArrow(distinct, "block long, link long, times long"), "block-links")
+            sums = {"n_best": per_row(best[at], offsets), "count_sum": per_row(count[at], offsets)}
+            parts.append(pa.table({"doc_id": batch.column("doc_id"), **sizes, **sums, "groups_sha256": digests}))
+        return pa.concat_tables(parts)
+
+    links = written(rows.groupBy("block").applyInArrow(distinct, "block long, link long, times long"), "block-links")
     pairs = links.groupBy("link").agg(F.sum("times").alias("count")).withColumn("b", F.col("link") % (1 << 32))
     best = pairs.groupBy("b").agg(F.max("count").alias("most"))
     pairs = pairs.join(best, "b").select("link", "count", (F.col("count") == F.col("most")).alias("best"))
-    known = links.select("block", "link").distinct().join(pairs, "link")
-
-    def look_up(docs: pa.Table, known: pa.Table) -> pa.Table:
-        docs, known = docs.combine_chunks(), known.sort_by("link")
-        lists = docs.column("links").combine_chunks()
-        at = np.searchsorted(known.column("link").to_numpy(), lists.flatten().to_numpy())
-        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-        found = {name: per_row(known.column(c).to_numpy()[at], offsets) for name, c in (("n_best", "best"), ("count_sum", "count"))}
-        return pa.table({**{c: docs.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")}, **found, "groups_sha256": docs.column("groups_sha256")})
-
+    known = links.select("block", "link").join(pairs, "link")
     result = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    return docs.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(look_up, result)
-
-
-def _names(schema: str) -> list[str]:
-    return [column.split()[0] for column in schema.split(", ")]
+    return rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(look_up, result)
 
 
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers in TOKENIZER_DIR go together, for every document."""
     first, second = (path.join(environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    return link_counts(align_tokens(table(spark, folder, "documents"), first, second))
+    return link_counts(table(spark, folder, "documents"), first, second)

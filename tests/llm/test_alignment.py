@@ -74,10 +74,11 @@ def test_any_division_gives_the_same_tokens(tokenizers):
 def test_counts_and_groups(spark, tokenizers, monkeypatch, size):
     """With ranges of seven bytes, nearly every text is shared among tasks."""
     monkeypatch.setattr(alignment, "RANGE_BYTES", size)
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 3000)
     texts = [*TEXTS, "long words and short ones " * 300]
     ids = [*range(len(texts) - 1), None]
     docs = spark.createDataFrame([(i, t, "x") for i, t in zip(ids, texts, strict=True)], "doc_id long, text string, links string").repartition(3)
-    got = alignment.link_counts(alignment.align_tokens(docs, FIRST, SECOND))
+    got = alignment.link_counts(docs, FIRST, SECOND)
     assert got.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     want = [(i, *row) for i, row in zip(ids, plain(texts, tokenizers), strict=True)]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
@@ -85,4 +86,4 @@ def test_counts_and_groups(spark, tokenizers, monkeypatch, size):
 
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert alignment.link_counts(alignment.align_tokens(docs, FIRST, SECOND)).collect() == []
+    assert alignment.link_counts(docs, FIRST, SECOND).collect() == []
