@@ -38,7 +38,9 @@ _JOINED = 8
 BLOCK_BYTES = 1 << 24
 _SLICE_BYTES = 1 << 20
 #: Characters of distinct words that a worker remembers.
-_REMEMBERED = 1 << 20
+_REMEMBERED = 3_000_000
+#: Words that are encoded as one text.
+_LINE = 200
 
 _TOKENS = "doc_id long, text string, a array<int>, b array<int>, right boolean"
 _FRAGMENT = "row string, doc_id long, at long, head binary, cut boolean, a array<int>, b array<int>, tail binary, right boolean"
@@ -92,21 +94,37 @@ class Tokenizers:
         self.found = [Tokens(np.zeros(0, np.int32), np.zeros(1, np.int64)) for _ in range(2)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words not met before. ``right`` tells whether both tokenizers keep a word's bytes."""
-        a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        """Encode words not met before, many at a time where none can meet the next one's first token."""
+        raw = [w.encode() for w in words]
+        apart = [_SOLID[w[-1]] for w in raw]
+        for solid, size in ((True, _LINE), (False, 1)):
+            some = [i for i, x in enumerate(apart) if x == solid]
+            if some:
+                self._add([words[i] for i in some], [raw[i] for i in some], size)
+
+    def _add(self, words: list[str], raw: list[bytes], size: int) -> None:
+        """Encode so many words as one. ``right`` tells whether both tokenizers keep a word's bytes."""
+        lines = ["".join(words[i : i + size]) for i in range(0, len(words), size)]
+        a = [x.ids for x in self.a.encode_batch_fast(lines, add_special_tokens=False)]
         # The other tokenizer puts the first blank there itself, but not before an empty text.
-        b = [ids or [self.blank] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]
-        spelt = (b"".join(map(table.__getitem__, chain.from_iterable(ids))) for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-        if all(x == "".join(words).encode() for x in spelt):
-            same = [True] * len(words)
+        b = [ids or [self.blank] for ids in self.b.encode([line[1:] for line in lines], num_threads=1)]
+        flat = [np.fromiter(chain.from_iterable(x), np.int32) for x in (a, b)]
+        if size == 1:
+            spelt = ([b"".join(map(table.__getitem__, ids)) for ids in x] for table, x in ((self.a_bytes, a), (self.b_bytes, b)))
+            right = np.array([x == y == w for x, y, w in zip(*spelt, raw, strict=True)], bool)
+            sizes = [np.fromiter(map(len, x), np.int64) for x in (a, b)]
         else:
-            same = [b"".join(map(self.a_bytes.__getitem__, x)) == w.encode() == b"".join(map(self.b_bytes.__getitem__, y)) for w, x, y in zip(words, a, b, strict=True)]
-        self.right = np.concatenate([self.right, np.array(same, bool)])
-        for i, ids in enumerate((a, b)):
-            old, sizes = self.found[i], np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
-            self.found[i] = Tokens(np.concatenate([old.ids, flat]), np.concatenate([old.offsets, old.offsets[-1] + np.cumsum(sizes)]))
-        self.known |= {w: len(self.known) + i for i, w in enumerate(words)}
+            whole = b"".join(raw)
+            if any(b"".join(map(table.__getitem__, ids.tolist())) != whole for table, ids in zip((self.a_bytes, self.b_bytes), flat, strict=True)):
+                self._add(words, raw, 1)
+                return
+            ends, right = np.cumsum(np.fromiter(map(len, raw), np.int64)), np.ones(len(words), bool)
+            sizes = [np.diff(np.searchsorted(np.cumsum(n[ids]), ends) + 1, prepend=0) for n, ids in zip((self.a_lengths, self.b_lengths), flat, strict=True)]
+        for i in range(2):
+            old = self.found[i]
+            self.found[i] = Tokens(np.concatenate([old.ids, flat[i]]), np.concatenate([old.offsets, old.offsets[-1] + np.cumsum(sizes[i])]))
+        self.right = np.concatenate([self.right, right])
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.held += sum(map(len, words))
 
     def encode(self, texts: pa.Array) -> tuple[Tokens, Tokens, np.ndarray]:
