@@ -69,6 +69,7 @@ from encore.operators.previews import (
     show_rows,
     top_rows,
 )
+from encore.operators.recommendations import song_recommendations
 from encore.operators.sessions import listening_sessions, play_gaps
 from encore.operators.songs import (
     avg_listen_time_per_song,
@@ -101,6 +102,8 @@ from encore.operators.taste import (
     user_genre_counts,
 )
 from encore.operators.weekly import listener_retention, weekly_song_chart
+from encore.operators.survival import listener_survival
+from encore.operators.trends import song_trend_breaks
 
 __all__ = [
     "approx_song_duration_median",
@@ -129,6 +132,7 @@ __all__ = [
     "listener_profile_of",
     "listener_retention",
     "listening_sessions",
+    "listener_survival",
     "loyal_users",
     "loyalty_by_top_genre",
     "loyalty_from_counts",
@@ -165,9 +169,11 @@ __all__ = [
     "show_rows",
     "song_listener_counts",
     "song_night_share",
+    "song_recommendations",
     "song_skip_rates",
     "song_stats",
     "song_stats_of",
+    "song_trend_breaks",
     "timed_listens",
     "top_by_count",
     "top_night_owls",

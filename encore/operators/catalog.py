@@ -13,43 +13,35 @@ from pyspark.sql.types import StringType
 from encore.functions import best_of
 
 
-# A song can only be hot with at least this share of all plays, so there are at
-# most 1 / HOT_SONG_SHARE hot songs.
-HOT_SONG_SHARE = 0.001
 # Plays of one song that a join partition should hold at most.
 PLAYS_PER_TASK = 2_000_000
 
 
 def join_catalog(
-    plays: DataFrame,
-    catalog: DataFrame,
-    how: str = "left",
-    hot_share: float = HOT_SONG_SHARE,
-    plays_per_task: int = PLAYS_PER_TASK,
+    plays: DataFrame, catalog: DataFrame, how: str = "left", plays_per_task: int = PLAYS_PER_TASK, key: str = "song_id"
 ) -> DataFrame:
-    """Join single plays to ``catalog`` by ``song_id``, spread evenly whatever is played most.
-
-    One small aggregate finds the songs with more than ``plays_per_task`` plays and at
-    least ``hot_share`` of them all, and gives each as many salts as it has
-    ``plays_per_task``.  A play's salt is a hash of its columns, the same at every
-    attempt, and the song's catalog rows are repeated once per salt.  Plays without a
-    song id match nothing and are spread freely.  Counts the plays when called, and
-    per song only if there are enough of them for any song to be hot.
+    """Join single plays to ``catalog`` by ``key``, spread evenly whatever is played most.
+
+    A song with more than ``plays_per_task`` plays gets a salt for each ``plays_per_task`` of
+    them. Its plays are dealt to the salts in turn, and its catalog rows are repeated once per
+    salt. So no task meets more of one song's plays than that, at any size of the log. Plays
+    without a song id match nothing and are spread freely.
+
+    The songs that need salts are broadcast: there is at most one of them for every
+    ``plays_per_task`` plays. They are looked for only in a log with more plays than that, which
+    is counted when this function is called. ``plays`` should come in the same order at every
+    attempt, as rows from files do.
     """
-    total = plays.count()
-    least = max(hot_share * total, plays_per_task)
-    counts: dict[str, int] = {}
-    if total > least:
-        per_song = plays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count("*").alias("n"))
-        counts = {r["song_id"]: -(-r["n"] // plays_per_task) for r in per_song.where(F.col("n") > least).collect()}
     salts = F.lit(1)
-    if counts:
-        known = F.create_map(*(F.lit(x) for pair in counts.items() for x in pair))
-        salts = F.coalesce(F.try_element_at(known, F.col("song_id")), F.lit(1))
-    spread = F.when(F.col("song_id").isNull(), F.lit(1 << 20)).otherwise(salts)
-    salted_plays = plays.withColumn("salt", F.pmod(F.xxhash64(*plays.columns), spread))
-    salted_catalog = catalog.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts.cast("bigint") - 1)))
-    return salted_plays.join(salted_catalog, ["song_id", "salt"], how).drop("salt")
+    if plays.count() > plays_per_task:
+        counts = plays.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / plays_per_task).alias("salts"))
+        hot = F.broadcast(counts.where(F.col("salts") > 1))
+        plays, catalog = plays.join(hot, key, "left"), catalog.join(hot, key, "left")
+        salts = F.coalesce("salts", F.lit(1))
+    spread = F.when(F.col(key).isNull(), F.lit(1 << 20)).otherwise(salts)
+    salted_plays = plays.withColumn("salt", F.pmod(F.monotonically_increasing_id(), spread)).drop("salts")
+    salted_catalog = catalog.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts.cast("bigint") - 1))).drop("salts")
+    return salted_plays.join(salted_catalog, [key, "salt"], how).drop("salt")
 
 
 def catalog_copies(tracks: DataFrame, *attributes: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import is_night, play_hour, play_time
-from encore.operators.catalog import HOT_SONG_SHARE, PLAYS_PER_TASK, join_catalog
+from encore.operators.catalog import PLAYS_PER_TASK, join_catalog
 from encore.params import DEFAULTS, check_night_window
 
 log = logging.getLogger(__name__)
@@ -66,12 +66,7 @@ def warn_bad_timestamps(listens: DataFrame) -> int:
     return bad
 
 
-def enrich_listens(
-    listens: DataFrame,
-    tracks: DataFrame,
-    hot_share: float = HOT_SONG_SHARE,
-    plays_per_task: int = PLAYS_PER_TASK,
-) -> DataFrame:
+def enrich_listens(listens: DataFrame, tracks: DataFrame, plays_per_task: int = PLAYS_PER_TASK) -> DataFrame:
     """Every play with title, artist, genre and mood of each catalog row of its song.
 
     Song ids match as exact text.  A play of an unknown song, or with a NULL song
@@ -80,7 +75,7 @@ def enrich_listens(
     :func:`encore.operators.catalog.join_catalog`.
     """
     catalog = tracks.select("song_id", *CATALOG_COLUMNS)
-    joined = join_catalog(listens.select(*LISTEN_COLUMNS), catalog, "left", hot_share, plays_per_task)
+    joined = join_catalog(listens.select(*LISTEN_COLUMNS), catalog, "left", plays_per_task)
     return joined.select(*LISTEN_COLUMNS, *CATALOG_COLUMNS)
 
 

@@ -355,6 +355,24 @@ def unified_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.unified_catalog(_catalog(spark, tables_dir))
 
 
+# What listeners may like, how long they stay, and when songs rise or fall
+
+
+def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten songs for every listener, from plays before the log's last week."""
+    return op.song_recommendations(_plays(spark, tables_dir), _catalog(spark, tables_dir), "2025-03-25")
+
+
+def listener_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of night owls and of other listeners who still play after so many days."""
+    return op.listener_survival(_plays(spark, tables_dir))
+
+
+def song_trend_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per song, the stretches of days in which its share of all plays stayed level."""
+    return op.song_trend_breaks(_plays(spark, tables_dir))
+
+
 # Previews: each prints its rows untruncated, then returns them.
 
 

@@ -1,25 +1,5 @@
-"""Where jobs put intermediate and output folders when the caller names none."""
+"""Folders of the jobs' intermediate and output files (see :mod:`encore.storage`)."""
 
-from __future__ import annotations
+from encore.storage import run_folder, shared_root
 
-import os
-import uuid
-
-from pyspark.sql import SparkSession
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
-
-    Every executor and the driver can reach it, so jobs keep state and results
-    there rather than on one machine's disk.  Fails when the session names none.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of job ``name`` under the shared checkpoint folder."""
-    return os.path.join(shared_root(spark), "encore", f"{name}-{uuid.uuid4().hex}")
+__all__ = ["run_folder", "shared_root"]

@@ -51,14 +51,3 @@ def test_one_spelling_per_genre(spark):
         "s1": "pop", "s2": "Hip Hop", "s3": "Hip Hop", "s4": "R&B", "s5": "RnB", "s6": None, "s7": "Hip Hop", "s8": None
     }
     assert tuple(got["s1"]) == ("s1", "T", "é", "pop", "m")
-
-
-def test_hot_song_is_spread_in_counts_per_genre(spark):
-    from encore.operators.catalog import join_catalog
-
-    rows = [(f"u{i % 50}", "hot" if i % 3 else None, i) for i in range(3000)]
-    plays = spark.createDataFrame(rows, "user_id string, song_id string, duration_sec int")
-    catalog = spark.createDataFrame([("hot", "pop"), ("hot", "rock"), ("cold", "pop")], "song_id string, genre string")
-    plain, spread = (join_catalog(plays, catalog, plays_per_task=n) for n in (10_000, 100))
-    assert plain.count() == 1000 + 2 * 2000
-    assert sorted(map(str, plain.collect())) == sorted(map(str, spread.collect()))

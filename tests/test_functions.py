@@ -120,14 +120,15 @@ def test_conform_saved_night_variants(spark):
     assert night_profile_from_saved(conform_saved_night(nothing)).first()["night_play_count"] == 0
 
 
-def test_plays_are_counted_before_meeting_the_catalog(spark, sf001):
+def test_plays_meet_the_catalog_and_are_counted_in_the_same_task(spark, sf001):
     from encore.plans import jobs
 
     plan = physical_plan(jobs.genre_loyalty_scores(spark, sf001))
     tree = plan.split("\n\n")[0].splitlines()
     join = next(i for i, line in enumerate(tree) if "Join LeftOuter" in line)
-    assert "HashAggregate" in tree[join + 1]
-    assert "partial_count" in plan
+    above = [line for line in tree[:join] if "HashAggregate" in line or "Exchange" in line]
+    assert "HashAggregate" in above[-1]
+    assert not any("HashAggregate" in line for line in tree[join + 1 : join + 3])
 
 
 @pytest.mark.parametrize(
