@@ -39,8 +39,10 @@ def best(found: np.ndarray, k: int) -> np.ndarray:
     n = found.shape[1]
     if n <= k:
         return np.tile(np.arange(n), (len(found), 1))
-    # Scores are made unique by their column, so that the cut never falls inside a tie.
-    return np.argpartition(found * n - np.arange(n), n - k, axis=1)[:, n - k :]
+    least = np.partition(found, n - k, axis=1)[:, n - k, None]
+    higher, level = found > least, found == least
+    level &= level.cumsum(1) <= k - higher.sum(1, keepdims=True)
+    return np.nonzero(higher | level)[1].reshape(-1, k)
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -59,7 +61,7 @@ def top_inner_products(vectors: DataFrame, every: int = 50, k: int = 5, scale: i
     row is a candidate for all queries but its own. Ties go to the smaller id. Rows take no part
     whose id or vector is null or whose vector holds a null, NaN or infinite component. Rows that repeat an id count
     as one, with the smallest vector. Shorter vectors count as filled up with zeros. A query
-    without other vectors has no rows. Scores must fit in 63 bits less those of a block's size.
+    without other vectors has no rows. Scores must fit in 63 bits.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

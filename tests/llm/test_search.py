@@ -20,6 +20,15 @@ def test_equals_double_loop_with_ties_nulls_and_repeated_rows(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_large_components(spark):
+    """Scores near the limit of 63 bits, most of them close together, in a block of several thousand rows."""
+    rows = [(i, [30_000.0 * 2**16, 1.0 + i % 7]) for i in range(6000)] + [(6001, [30_001.0 * 2**16, 0.0])]
+    got = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=3000, k=3, scale=1)
+    score = {i: int(v[0]) * int(rows[0][1][0]) + int(v[1]) for i, v in rows}
+    want = [(0, r, i, score[i]) for r, i in enumerate((6001, 6, 13), 1)]
+    assert sorted(tuple(r) for r in got.collect() if r.query_id == 0) == want
+
+
 def test_few_and_no_rows(spark):
     schema = "vec_id long, embedding array<float>, score string"
     assert top_inner_products(spark.createDataFrame([], schema)).count() == 0
