@@ -10,7 +10,6 @@ by backpropagation through time.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.shared import added, table
-from encore.llm.text import Memory, append_columns, gather, mix, sliced, span_hashes, words
+from encore.llm.text import Memory, append_columns, gather, mix, sliced, word_hashes, words
 
 SEGMENT = 24  #: bytes of a segment at most
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -148,7 +146,7 @@ def predict(network: Network, texts: pa.Array, known: Memory) -> tuple[np.ndarra
     starts = np.repeat(w.starts, pieces) + order * SEGMENT
     lengths = np.minimum(np.repeat(w.ends, pieces) - starts, SEGMENT)
     row = np.repeat(w.row, pieces)
-    hashes = span_hashes(mix(np.arange(1, 257, dtype=np.uint64))[w.data], starts, starts + lengths)
+    hashes = word_hashes(mix(np.arange(1, 257, dtype=np.uint64))[w.data], starts, starts + lengths)
     keys, example, number = np.unique(hashes, return_index=True, return_inverse=True)
     new = known.unknown(keys)
     example = example[new]
@@ -170,14 +168,15 @@ def predict(network: Network, texts: pa.Array, known: Memory) -> tuple[np.ndarra
     np.cumsum(((w.data | 32) >= ord("a")) & ((w.data | 32) <= ord("z")), out=letters[1:])
     some_letter = letters[w.offsets[1:]] > letters[w.offsets[:-1]]
     for i in np.flatnonzero(~some_letter & (positions > 0)):
-        some_letter[i] = bool(_LETTER.search(texts[int(i)].as_py()))
+        some_letter[i] = any(map(str.isalpha, texts[int(i)].as_py()))
     return np.where(some_letter, chance.argmax(1), -1), np.where(some_letter, chance.max(1), 0.0).clip(0, 1)
 
 
-def labelled_sample(docs: DataFrame, each: int = 250, characters: int = 20_000) -> tuple[list[str], list[str]]:
-    """About ``each`` labelled texts of every language, cut after so many characters, for training.
+def labelled_sample(docs: DataFrame, each: int = 250, size: int = 20_000) -> tuple[list[str], list[str]]:
+    """About ``each`` labelled texts of every language for training.
 
-    The choice goes by a hash of text and number, so it is the same at every run.
+    Of a text with more than ``size`` bytes, about as many are taken in words from all over it.
+    The choice goes by hashes, so it is the same at every run.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -185,7 +184,10 @@ def labelled_sample(docs: DataFrame, each: int = 250, characters: int = 20_000)
         return [], []
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, each / n))))
     drawn = (F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) + F.lit(0.5)) / (1 << 20)
-    rows = known.where(drawn < share[F.col("lang")]).select(F.substring("text", 1, characters).alias("text"), "lang").orderBy("lang", "text").collect()
+    pieces = F.regexp_extract_all("text", F.lit(rf"\S{{1,{SEGMENT}}}"), F.lit(0))
+    some = F.filter(pieces, lambda piece, at: F.pmod(F.xxhash64(piece, at), F.octet_length("text")) < size)
+    text = F.when(F.octet_length("text") > size, F.array_join(some, " ")).otherwise(F.col("text"))
+    rows = known.where(drawn < share[F.col("lang")]).select(text.alias("text"), "lang").orderBy("lang", "text").collect()
     return [r.text for r in rows], [r.lang for r in rows]
 
 

@@ -17,7 +17,7 @@ from unicodedata import category
 
 import numpy as np
 
-from encore.llm.text import Memory, gather, mix, span_hashes
+from encore.llm.text import Memory, gather, mix, word_hashes
 
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
 #: Unicode's White_Space characters.
@@ -136,7 +136,7 @@ class Encoder:
 
     def __call__(self, pieces: Pieces, rows: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's ids begin and the last end."""
-        hashes = span_hashes(mix(pieces.points.astype(np.uint64) + np.uint64(1)), pieces.starts, pieces.ends)
+        hashes = word_hashes(mix(pieces.points.astype(np.uint64) + np.uint64(1)), pieces.starts, pieces.ends)
         hashes[pieces.special >= 0] = mix(pieces.special[pieces.special >= 0].astype(np.uint64))
         keys, example, number = np.unique(hashes, return_index=True, return_inverse=True)
         new = self.spans.unknown(keys)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.shared import added, table
-from encore.llm.text import append_columns, mix, per_row, sliced, span_hashes, windows, words
+from encore.llm.text import append_columns, mix, per_row, sliced, windows, word_hashes, words
 
 #: Measure, then the bounds of a vote: at most ``good`` votes good, at least ``bad`` votes bad.
 RULES = (
@@ -73,7 +73,7 @@ def measure(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     ends = ends - (w.data[ends - 1] == 0x0A) if len(ends) else ends
     full = np.searchsorted(w.starts, ends) > np.searchsorted(w.starts, starts)
     starts, ends, row = starts[full], ends[full], row[full]
-    _, before = _repeats(row, span_hashes(mix(np.arange(1, 257, dtype=np.uint64))[w.data], starts, ends))
+    _, before = _repeats(row, word_hashes(mix(np.arange(1, 257, dtype=np.uint64))[w.data], starts, ends))
     lines, n_dup = np.bincount(row, minlength=rows), np.bincount(row[before], minlength=rows)
 
     def count(which: np.ndarray) -> np.ndarray:

@@ -45,6 +45,23 @@ def _power(base: np.uint64, name: str, n: int) -> np.ndarray:
     return _powers[name][:n]
 
 
+def word_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span values[start:end], for spans in order that don't overlap.
+
+    Every place in a span has a random factor of its own. The powers of :func:`span_hashes` are
+    related, so that some long spans of only two values would share a hash.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    place = np.arange(len(values)) - np.repeat(np.append(0, starts), np.diff(starts, prepend=0, append=len(values)))
+    longest = int((ends - starts).max())
+    if len(_powers.get("places", ())) < longest:
+        _powers["places"] = mix(np.arange(1, max(longest, 1 << 16) + 1, dtype=np.uint64) * _BASE) | np.uint64(1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers["places"][np.minimum(place, longest - 1)], out=sums[1:])
+    return mix(sums[ends] - sums[starts] + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span values[start:end]; equal spans have equal hashes."""
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -92,7 +109,7 @@ class Words:
         return np.diff(self.first)
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(mix(np.arange(1, 257, dtype=np.uint64))[self.data], self.starts, self.ends)
+        return word_hashes(mix(np.arange(1, 257, dtype=np.uint64))[self.data], self.starts, self.ends)
 
 
 def words(texts: pa.Array, lower: bool = False) -> Words:

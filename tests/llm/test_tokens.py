@@ -15,9 +15,15 @@ ALPHABET = "aAbs'dtlrevm 1 2\n\té!?.Σ中́ 　\x1c\x85"
 ODD = [None, "", " ", "a  ", "I'm x'll ''s 'summer 've", "aaaa aaaaa " + "b" * 3000, "<|endoftext|> a <|endoftext|><|startoftext|>b <|endof", "ΑΣ İ ǅ ß é", "\n\n a 's"]
 
 
+# Two words of a and b that many sums of powers can't tell apart: each half is the other with a and b exchanged.
+TWINS = ["a", "b"]
+for _ in range(10):
+    TWINS = [TWINS[0] + TWINS[1], TWINS[1] + TWINS[0]]
+
+
 def texts():
     draw = random.Random(5)
-    return [*ODD, *("".join(draw.choice(ALPHABET) for _ in range(draw.randrange(50))) for _ in range(600)), *ODD]
+    return [*ODD, *TWINS, *("".join(draw.choice(ALPHABET) for _ in range(draw.randrange(50))) for _ in range(600)), *ODD]
 
 
 def library(name):
