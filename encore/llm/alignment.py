@@ -35,7 +35,7 @@ RANGE_BYTES = 1 << 16
 #: Fragments that a task joins to one.
 _JOINED = 8
 #: Bytes of texts that look up counts together, and of those that are worked on at a time.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 _SLICE_BYTES = 1 << 20
 #: Characters of distinct words that a worker remembers.
 _REMEMBERED = 3_000_000
@@ -96,9 +96,8 @@ class Tokenizers:
     def _learn(self, words: list[str]) -> None:
         """Encode words not met before, many at a time where none can meet the next one's first token."""
         raw = [w.encode() for w in words]
-        apart = [_SOLID[w[-1]] for w in raw]
-        for solid, size in ((True, _LINE), (False, 1)):
-            some = [i for i, x in enumerate(apart) if x == solid]
+        solid = _SOLID[np.fromiter((w[-1] for w in raw), np.uint8, len(raw))]
+        for some, size in ((np.flatnonzero(solid).tolist(), _LINE), (np.flatnonzero(~solid).tolist(), 1)):
             if some:
                 self._add([words[i] for i in some], [raw[i] for i in some], size)
 
@@ -136,7 +135,7 @@ class Tokenizers:
         first[offsets] = first[cuts(data)] = True
         starts = np.flatnonzero(first)
         words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self.known]
         if new:
             self._learn(new)
