@@ -34,6 +34,7 @@ from encore.operators.charts import (
     user_hour_profile,
 )
 from encore.operators.deliveries import deduplicated_plays, overlapping_plays
+from encore.operators.groups import listener_groups
 from encore.operators.night import (
     night_owl_favorite_genres,
     night_owl_favorite_genres_of,
@@ -81,6 +82,7 @@ from encore.operators.songs import (
     with_title_artist,
 )
 from encore.operators.summary import user_listening_summary
+from encore.operators.survival import listener_survival
 from encore.operators.taste import (
     artist_loyalty_scores,
     artist_play_stats,
@@ -101,9 +103,8 @@ from encore.operators.taste import (
     user_favorite_genres,
     user_genre_counts,
 )
-from encore.operators.weekly import listener_retention, weekly_song_chart
-from encore.operators.survival import listener_survival
 from encore.operators.trends import song_trend_breaks
+from encore.operators.weekly import listener_retention, weekly_song_chart
 
 __all__ = [
     "approx_song_duration_median",
@@ -132,6 +133,7 @@ __all__ = [
     "listener_profile_of",
     "listener_retention",
     "listening_sessions",
+    "listener_groups",
     "listener_survival",
     "loyal_users",
     "loyalty_by_top_genre",

@@ -373,6 +373,13 @@ def song_trend_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.song_trend_breaks(_plays(spark, tables_dir))
 
 
+def listener_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight groups of listeners with like taste and hours; writes a table that describes them."""
+    found, described = op.listener_groups(_plays(spark, tables_dir), _catalog(spark, tables_dir))
+    described.write.parquet(run_folder(spark, "listener_groups"))
+    return found
+
+
 # Previews: each prints its rows untruncated, then returns them.
 
 
