@@ -33,6 +33,7 @@ from encore.operators.charts import (
     unit_histogram,
     user_hour_profile,
 )
+from encore.operators.cube import listening_cube
 from encore.operators.deliveries import deduplicated_plays, overlapping_plays
 from encore.operators.groups import listener_groups
 from encore.operators.night import (
@@ -132,6 +133,7 @@ __all__ = [
     "late_arrival_counts",
     "listener_profile_of",
     "listener_retention",
+    "listening_cube",
     "listening_sessions",
     "listener_groups",
     "listener_survival",

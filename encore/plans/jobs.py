@@ -380,6 +380,11 @@ def listener_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def listening_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays and estimated listeners by every subset of genre, mood, day and hour."""
+    return op.listening_cube(_plays(spark, tables_dir), _catalog(spark, tables_dir))
+
+
 # Previews: each prints its rows untruncated, then returns them.
 
 
