@@ -39,27 +39,30 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _power(base: np.uint64, name: str, n: int) -> np.ndarray:
     """base ** 0, 1, ... n - 1, modulo 2 ** 64; kept for the next call."""
     if name not in _powers or len(_powers[name]) < n:
-        out = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        out = np.full(1 << max(17, n.bit_length()), base, np.uint64)
         out[0] = 1
         _powers[name] = np.multiply.accumulate(out)
     return _powers[name][:n]
 
 
 def word_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span values[start:end], for spans in order that don't overlap.
+    """A 64-bit hash of each span values[start:end], for spans in order that don't overlap and aren't empty.
 
     Every place in a span has a random factor of its own. The powers of :func:`span_hashes` are
     related, so that some long spans of only two values would share a hash.
     """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    place = np.arange(len(values)) - np.repeat(np.append(0, starts), np.diff(starts, prepend=0, append=len(values)))
     longest = int((ends - starts).max())
     if len(_powers.get("places", ())) < longest:
         _powers["places"] = mix(np.arange(1, max(longest, 1 << 16) + 1, dtype=np.uint64) * _BASE) | np.uint64(1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers["places"][np.minimum(place, longest - 1)], out=sums[1:])
-    return mix(sums[ends] - sums[starts] + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    place = np.arange(len(values), dtype=np.int32)
+    place -= np.repeat(np.append(0, starts).astype(np.int32), np.diff(starts, prepend=0, append=len(values)))
+    sums = _powers["places"][np.minimum(place, longest - 1, out=place)]
+    sums *= values
+    np.cumsum(sums, out=sums)
+    found = sums[ends - 1] - np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    return mix(found + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
