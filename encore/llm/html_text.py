@@ -10,6 +10,7 @@ text lies outside. The tree is trained on the labelled blocks in ``page_blocks.c
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -34,14 +35,15 @@ _MARKUP = re.compile(
 _LINK = re.compile(r"""(?:^|[\s"'/])href\s*=""", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*display\s*:\s*none""", re.I)
-_WORD = re.compile(r"[a-z]+")
+#: Words of a name such as ``side-bar`` or ``SIDEBAR``, and the parts of one such as ``adBanner``.
+_WORD = re.compile(r"[a-z]+", re.I)
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 #: Elements that begin and end blocks; the text of others runs on.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_ARTICLE = frozenset("article main".split())
 _BESIDE = frozenset("aside dialog footer header menu nav".split())
 #: Words in names of elements that hold an article, or often something beside one.
 _ARTICLE_NAMES = frozenset("article entry main post story".split())
@@ -99,19 +101,22 @@ def block_tree() -> Node:
 
 
 def _place(tag: str, rest: str, outer: int) -> tuple[int, bool]:
-    """1 within an article, -1 beside one, 0 if nothing tells; and whether the element may be a wrapper of something beside one."""
+    """Where an element's text stands, and whether the element may be a wrapper of something beside an article.
+
+    2 is within an article, 1 within an element that holds one and maybe menus, -1 beside one, 0 if nothing tells.
+    """
     if outer < 0 or tag in _BESIDE and not (tag == "header" and outer > 0):
         return -1, False
-    place = 1 if tag in _ARTICLE else outer
+    place = 2 if tag == "article" else max(outer, 1) if tag == "main" else outer
     if rest and tag not in ("html", "body"):
         if _HIDDEN.search(rest):
             return -1, False
-        names = {w for value in _NAMES.findall(rest) for w in _WORD.findall(value.lower())}
+        names = {w.lower() for value in _NAMES.findall(rest) for w in _WORD.findall(value) + _PART.findall(value)}
         # The names of an article may include its topics.
         if names & _BESIDE_NAMES and tag != "main" and not (tag == "article" and names & _ARTICLE_NAMES):
             return place, True
         if names & _ARTICLE_NAMES:
-            place = 1
+            place = max(place, 1)
     return place, tag == "form"
 
 
@@ -129,14 +134,15 @@ class Wrapper:
 def page_blocks(html: str) -> tuple[list[str], list[tuple[float, int, float]]]:
     """Text of each block of a page, and its place, words and share of words in links.
 
-    The place is 1 within an article, -1 beside one, 0 if nothing tells; in a wrapper it is minus
-    the share of the page's text that lies outside.
+    The place is that of :func:`_place`; in a wrapper it is minus the share of the page's text that
+    lies outside.
     """
     texts: list[str] = []
     facts: list[tuple[int, int, float, int]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
     opened: list[tuple[str, int, int]] = [("", 0, 0)]
+    still_open: Counter[str] = Counter()
     wrappers = [Wrapper()]
     article = False
 
@@ -167,7 +173,7 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[float, int, float]]]:
             close()
             if not found["end"]:
                 if opened[-1][0] == "p" or tag == "li" == opened[-1][0]:
-                    opened.pop()
+                    still_open[opened.pop()[0]] -= 1
                 if tag != "hr":
                     _, outer, wrapper = opened[-1]
                     place, named = _place(tag, found["rest"], outer)
@@ -178,10 +184,12 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[float, int, float]]]:
                         wrapper = 0  # unlike comments after an article, it is one itself, whatever it is wrapped in
                     article |= tag == "article" and place > 0
                     opened.append((tag, place, wrapper))
-            elif any(tag == name for name, *_ in opened):
+                    still_open[tag] += 1
+            elif still_open[tag]:
                 article |= tag == "main"
-                while opened.pop()[0] != tag:
-                    pass
+                left = still_open[tag]
+                while still_open[tag] == left:
+                    still_open[opened.pop()[0]] -= 1
     parts.append(html[at:])
     close()
     for one in wrappers[1:]:
@@ -214,6 +222,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A null or empty page, or one without an article, gives an empty text. Unclosed and stray
     tags are read as browsers do where that matters; text outside any element counts as a block.
+    Links in an ``<article>`` are text like any other. Elsewhere one that stands next to other links
+    counts as part of a menu.
     Columns that bear a name of the result are replaced, others stay.
     """
     pages = pages.drop("text", "n_chars")

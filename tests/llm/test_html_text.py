@@ -40,6 +40,27 @@ def test_text_after_tags_that_hold_none():
     assert main_texts([f"<article><p>{LONG}</p><svg width='1'><path d='M0'/><text>no</text></svg><p>{LONG}</p></article>"]) == [f"{LONG} {LONG}"]
 
 
+def test_linked_text_within_an_article():
+    menu = "<ul>" + "".join(f"<li><a href='{i}'>Topic {i}</a>" for i in range(6)) + "</ul>"
+    linked = f"<h2><a href='a'>A linked headline</a></h2><p>{LONG}</p><p><a href='b'>{LONG}</a></p><p>{LONG}</p>"
+    text = f"A linked headline {LONG} {LONG} {LONG}"
+    sources = "<ul><li><a href='c'>First source</a><li><a href='d'>Second source</a><li><a href='e'>Third</a></ul>"
+    assert main_texts([f"<body>{menu}<article>{linked}{sources}</article>{menu}</body>"]) == [f"{text} First source Second source Third"]
+    for wrapper in ("main", "div class='blogPost'"):
+        assert main_texts([f"<body><{wrapper}><div>{linked}</div>{menu}</{wrapper.split()[0]}></body>"]) == [text], wrapper
+
+
+def test_names_written_together():
+    for name in ("adBanner", "AdBanner", "topADS", "sideBar navBar", "SIDEBAR", "google_ad"):
+        assert main_texts([f"<article><p>{LONG}</p><div class='{name}'>Buy {LONG}</div><p>{LONG}</p></article>"]) == [f"{LONG} {LONG}"], name
+    assert main_texts([f"<article><p>{LONG}</p><div class='readable loadMore'>{LONG}</div></article>"]) == [f"{LONG} {LONG}"]
+
+
+def test_many_stray_end_tags():
+    page = "<article>" + "<div>" * 20_000 + "</section>" * 20_000 + LONG
+    assert main_texts([page]) == [LONG]
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "<p", "<p>unclosed " + LONG, "</div></p>" + LONG, "<article>a < b &am &#x41; &bogus;</article>", "<a href='" + "x" * 50_000, "<article>" + "<p>x" * 20_000]
     rows = extract_text(spark.createDataFrame([(i, h) for i, h in enumerate(odd)], "page_id int, html string").selectExpr("*", "1 as TEXT")).orderBy("page_id").collect()
