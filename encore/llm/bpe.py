@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.pieces import Encoder, cut, remembered
+from encore.llm.pieces import Encoder, cut, lower_case, remembered
 from encore.llm.shared import added, table
 from encore.llm.text import append_columns, gather, sliced
 
@@ -98,8 +98,8 @@ class Tokenizer:
 
     @staticmethod
     def normal(text: str) -> str:
-        """Composed and in lower case, each character by itself (a capital sigma has one small form)."""
-        return text.lower() if text.isascii() else normalize("NFC", text).replace("Σ", "σ").lower()
+        """Composed and in lower case."""
+        return text.lower() if text.isascii() else lower_case(normalize("NFC", text))
 
 
 class Strings:

@@ -16,6 +16,7 @@ from typing import Any
 from unicodedata import category
 
 import numpy as np
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from encore.llm.text import Memory, gather, mix, word_hashes
 
@@ -31,9 +32,31 @@ def _classes() -> np.ndarray:
     kinds = {"L": LETTER, "N": NUMBER}
     out = np.array([kinds.get(category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
     out[_WHITE] = SPACE
+    newer = _newer()
+    for some in (newer[i : i + 4096] for i in range(0, len(newer), 4096)):
+        for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER)):
+            for c, _ in pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(some):
+                out[ord(c)] = kind
     return out
 
 
+def _newer() -> str:
+    """Characters that Python's Unicode tables lack; the tokenizers library may know them."""
+    return "".join(c for c in map(chr, range(0x40000)) if category(c) == "Cn")
+
+
+@cache
+def _newer_capitals() -> re.Pattern[str]:
+    lower = normalizers.Lowercase()
+    return re.compile("[" + "".join(c for c in _newer() if lower.normalize_str(c) != c) + "]|(?!)")
+
+
+def lower_case(text: str) -> str:
+    """Each character in lower case by itself (a capital sigma has one small form)."""
+    known = _newer_capitals().sub(lambda c: normalizers.Lowercase().normalize_str(c[0]), text)
+    return known.replace("Σ", "σ").lower()
+
+
 @dataclass
 class Pieces:
     """Pieces of some texts, in order, as spans of code points."""

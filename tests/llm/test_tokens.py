@@ -21,9 +21,13 @@ for _ in range(10):
     TWINS = [TWINS[0] + TWINS[1], TWINS[1] + TWINS[0]]
 
 
+# Characters of every plane with letters, also those newer than Python's own Unicode tables.
+EVERY = ["".join(f"{chr(c)}x" for c in range(start, start + 256)) for start in range(0, 0x32400, 256) if not 0xD800 <= start < 0xE000]
+
+
 def texts():
     draw = random.Random(5)
-    return [*ODD, *TWINS, *("".join(draw.choice(ALPHABET) for _ in range(draw.randrange(50))) for _ in range(600)), *ODD]
+    return [*ODD, *TWINS, *EVERY, *("".join(draw.choice(ALPHABET) for _ in range(draw.randrange(50))) for _ in range(600)), *ODD]
 
 
 def library(name):
