@@ -104,6 +104,9 @@ from encore.operators.taste import (
     user_favorite_genres,
     user_genre_counts,
 )
+from encore.operators.history import favorite_genre_history
+from encore.operators.payouts import artist_payout_shares
+from encore.operators.recordings import similar_catalog_songs
 from encore.operators.trends import song_trend_breaks
 from encore.operators.weekly import listener_retention, weekly_song_chart
 
@@ -177,6 +180,9 @@ __all__ = [
     "song_skip_rates",
     "song_stats",
     "song_stats_of",
+    "artist_payout_shares",
+    "favorite_genre_history",
+    "similar_catalog_songs",
     "song_trend_breaks",
     "timed_listens",
     "top_by_count",

@@ -385,6 +385,21 @@ def listening_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.listening_cube(_plays(spark, tables_dir), _catalog(spark, tables_dir))
 
 
+def artist_payout_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each artist's share of the fees, by pooled plays and by each listener's own plays."""
+    return op.artist_payout_shares(_plays(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def favorite_genre_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each listener's favourite genre stayed the same."""
+    return op.favorite_genre_history(_plays(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def similar_catalog_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One recording id for all catalog songs that are the same but for misspellings."""
+    return op.similar_catalog_songs(_catalog(spark, tables_dir))
+
+
 # Previews: each prints its rows untruncated, then returns them.
 
 
