@@ -41,6 +41,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from encore.functions import best_of
 from encore.operators import with_title_artist
 from encore.operators.catalog import bucketed_copies, partitioned_copies, weighted, with_copies
 from encore.operators.charts import spine
@@ -177,72 +178,33 @@ def start_genre_taste(
 ) -> StreamingQuery:
     """Maintain per (user, genre) enriched play counts and each user's favourite genre.
 
-    The stream joins the static catalog, aggregated to one row per song and
+    Each micro-batch meets the static catalog, aggregated to one row per song and
     genre (with ``catalog_table``, kept as a table bucketed by song id -- see
-    :func:`encore.operators.catalog.bucketed_copies` -- so each micro-batch
-    shuffles only its own plays; otherwise cached once).  A stateful operator
-    keyed by user keeps that user's play count per genre in Spark's state
-    store -- at most one entry per genre -- and, for every user in the
-    micro-batch, emits the changed genre counts and the new favourite and
-    total.  Each micro-batch upserts those rows without reading the tables
-    back, so its cost follows the micro-batch, not the number of users.
+    :func:`encore.operators.catalog.bucketed_copies` -- so only the plays are
+    shuffled; otherwise cached once).  Its counts are added to those stored before
+    it, and the changed counts and one row per listener of the micro-batch are
+    upserted.  All of it is joins and aggregates on rows of counts, so listeners
+    cost no Python call each, and no state is held in memory between micro-batches.
     """
     copies = _catalog_side(tracks, catalog_table)
-    enriched = with_copies(plays.select("user_id", "song_id"), copies).select(
-        "user_id", "genre", "copies"
-    )
-
-    def taste(key, frames, state):
-        genres, counts = state.get if state.exists else ([], [])
-        totals = dict(zip(genres, counts))
-        changed = set()
-        for frame in frames:
-            for genre, plays_added in frame.groupby("genre", dropna=False)["copies"].sum().items():
-                genre = None if pd.isna(genre) else genre
-                totals[genre] = totals.get(genre, 0) + int(plays_added)
-                changed.add(genre)
-        if not changed:
-            return
-        state.update((list(totals), list(totals.values())))
-        # Most plays; ties to the greatest genre in code-point order; NULL loses every tie.
-        favorite = max(totals, key=lambda g: (totals[g], g is not None, g or ""))
-        total = sum(totals.values())
-        yield pd.DataFrame(
-            {
-                "user_id": [key[0]] * len(changed),
-                "genre": list(changed),
-                "plays": [totals[g] for g in changed],
-                "favorite": [favorite] * len(changed),
-                "favorite_plays": [totals[favorite]] * len(changed),
-                "total": [total] * len(changed),
-            }
-        )
-
-    updates = enriched.groupBy("user_id").applyInPandasWithState(
-        taste,
-        outputStructType=(
-            "user_id string, genre string, plays long, favorite string, favorite_plays long, total long"
-        ),
-        stateStructType="genres array<string>, plays array<long>",
-        outputMode="update",
-        timeoutConf="NoTimeout",
-    )
     counts_table = _table(out_root, "user_genre_counts", ["user_id", "genre"], GENRE_COUNTS)
     favorites_table = _table(out_root, "favorites", ["user_id"], FAVORITES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        counts_table.upsert(changed, batch_id)
-        per_user = changed.select(
-            "user_id",
-            F.col("favorite").alias("genre"),
-            F.col("favorite_plays").alias("plays"),
-            "total",
-        ).dropDuplicates(["user_id"])
-        favorites_table.upsert(per_user, batch_id)
-        changed.unpersist()
-
-    return _start(updates, handle, checkpoint, trigger, "update")
+        added = with_copies(batch, copies).groupBy("user_id", "genre").agg(F.sum("copies").alias("plays"))
+        previous = counts_table.read(batch.sparkSession, before=batch_id)
+        # One shuffle by listener serves the counts and the favourites.
+        both = previous.withColumn("changed", F.lit(False)).unionByName(added.withColumn("changed", F.lit(True)))
+        counts = both.repartition("user_id").groupBy("user_id", "genre").agg(F.sum("plays").alias("plays"), F.max("changed").alias("changed"))
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        counts_table.upsert(counts.where("changed"), batch_id)
+        listeners = counts.groupBy("user_id").agg(
+            best_of("plays", "genre").alias("best"), F.sum("plays").alias("total"), F.max("changed").alias("changed")
+        )
+        favorites_table.upsert(listeners.where("changed").select("user_id", "best.genre", "best.plays", "total"), batch_id)
+        counts.unpersist()
+
+    return _start(plays.select("user_id", "song_id"), handle, checkpoint, trigger, "append")
 
 
 def read_user_genre_counts(spark: SparkSession, out_root: str) -> DataFrame:
