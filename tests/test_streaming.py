@@ -49,3 +49,8 @@ def taste(spark):
 def test_favorite_genres_as_plays_arrive(spark, taste):
     (plays, out), tracks = taste
     assert normalized(st.read_favorite_genres(spark, out).collect()) == normalized(op.user_favorite_genres(plays, tracks).collect())
+
+
+def test_genre_loyalty_scores_as_plays_arrive(spark, taste):
+    (plays, out), tracks = taste
+    assert normalized(st.read_genre_loyalty_scores(spark, out).collect()) == normalized(op.genre_loyalty_scores(plays, tracks).collect())
