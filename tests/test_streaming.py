@@ -54,3 +54,8 @@ def test_favorite_genres_as_plays_arrive(spark, taste):
 def test_genre_loyalty_scores_as_plays_arrive(spark, taste):
     (plays, out), tracks = taste
     assert normalized(st.read_genre_loyalty_scores(spark, out).collect()) == normalized(op.genre_loyalty_scores(plays, tracks).collect())
+
+
+def test_user_genre_counts_as_plays_arrive(spark, taste):
+    (plays, out), tracks = taste
+    assert normalized(st.read_user_genre_counts(spark, out).collect()) == normalized(op.user_genre_counts(plays, tracks).collect())
