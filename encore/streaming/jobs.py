@@ -14,20 +14,18 @@ table the query maintains.  Exactly-once results rest on two things:
 Counts with no row-level ordering (per user and genre, per song, per hour, ...)
 are streaming aggregations in update mode; their changed rows are upserted into
 a :class:`~encore.streaming.keyed_table.KeyedTable`.  Favourites and the
-incremental report need more than one aggregate per key, so their micro-batch
-handler merges each batch into keyed tables itself.  Night-owl alerts depend on
-the order of a user's plays, so they use a custom stateful operator
-(``applyInPandasWithState``) feeding an exactly-once file sink.
+incremental report need more than one aggregate per key, and night-owl alerts
+depend on the order of a user's plays, so their micro-batch handlers merge each
+batch into keyed tables themselves.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -49,7 +47,7 @@ from encore.operators.prepare import LISTEN_COLUMNS, timed_listens, with_play_ho
 from encore.params import DEFAULTS, AnalysisParams
 from encore.plans.reports import analysis_results, write_results
 from encore.sources import schemas
-from encore.streaming.keyed_table import BATCH, KeyedTable, add_counts, read_batches
+from encore.streaming.keyed_table import BATCH, KeyedTable, add_counts, read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -294,14 +292,11 @@ def start_night_owl_alerts(
 ) -> StreamingQuery:
     """Append one alert per non-null user when their night plays reach the minimum.
 
-    Plays arrive in ``received_at`` order.  A stateful operator keyed by user
-    keeps, in Spark's state store, how many night plays the user has had and
-    whether they were alerted; each micro-batch touches only the users it
-    contains.  For a user crossing the minimum, the alert time is the
-    ``received_at`` of the play that reaches it: the operator keeps only the
-    earliest plays it still needs while reading the user's rows, so a heavy
-    listener costs no more memory than a light one.  Alerts go to a Parquet
-    file sink, whose own log makes them exactly-once across restarts.
+    Plays arrive in ``received_at`` order.  The alert time is the ``received_at`` of the
+    play that reaches the minimum, so of each micro-batch only a user's earliest night
+    plays matter, at most as many as the minimum; the rest are dropped before the shuffle.
+    A keyed table holds how many a user has had, up to the alert.  Alerts go to a batch
+    log, in which a replayed micro-batch replaces its earlier attempt.
     """
     minimum = params.night_count_min
     night = (
@@ -309,46 +304,35 @@ def start_night_owl_alerts(
         .where(F.col("is_night") & F.col("user_id").isNotNull())
         .select("user_id", "received_at")
     )
+    seen_table = _table(out_root, "night_plays_seen", ["user_id"], NIGHT_COUNTS)
+    earliest = Window.partitionBy("user_id").orderBy("received_at")
 
-    def alert(key, frames, state):
-        seen, alerted = state.get if state.exists else (0, False)
-        need = minimum - seen
-        earliest = None
-        added = 0
-        for frame in frames:
-            added += len(frame)
-            if not alerted and need > 0:
-                times = frame["received_at"].nsmallest(need)
-                earliest = times if earliest is None else pd.concat([earliest, times]).nsmallest(need)
-        if not alerted and need > 0 and seen + added >= minimum:
-            alerted = True
-            yield pd.DataFrame({"user_id": [key[0]], "alert_at": [earliest.sort_values().iloc[need - 1]]})
-        state.update((seen + added, alerted))
-
-    alerts = night.groupBy("user_id").applyInPandasWithState(
-        alert,
-        outputStructType="user_id string, alert_at timestamp_ntz",
-        stateStructType="night_plays long, alerted boolean",
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
-    return (
-        alerts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", os.path.join(out_root, "night_owl_alerts"))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        first = batch.withColumn("place", F.row_number().over(earliest)).where(F.col("place") <= minimum)
+        times = first.groupBy("user_id").agg(F.sort_array(F.collect_list("received_at")).alias("times"))
+        seen = F.coalesce("night_play_count", F.lit(0).cast("bigint"))
+        waiting = (
+            times.join(seen_table.read(batch.sparkSession, before=batch_id), "user_id", "left")
+            .withColumn("seen", seen)
+            .where(F.col("seen") < minimum)
+            .select(
+                "user_id",
+                (F.col("seen") + F.size("times")).alias("night_play_count"),
+                F.get("times", (minimum - 1 - F.col("seen")).cast("int")).alias("alert_at"),
+            )
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        seen_table.upsert(waiting, batch_id)
+        alerts = waiting.where(F.col("night_play_count") >= minimum).select("user_id", "alert_at")
+        write_batch(alerts, os.path.join(out_root, "night_owl_alerts"), batch_id)
+        waiting.unpersist()
+
+    return _start(night, handle, checkpoint, trigger, "append")
 
 
 def read_night_owl_alerts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Alerts written by :func:`start_night_owl_alerts` (only committed files are read)."""
-    path = os.path.join(out_root, "night_owl_alerts")
-    try:
-        return spark.read.schema(ALERTS).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ALERTS)
+    """Alerts written by :func:`start_night_owl_alerts`."""
+    return _batches(spark, os.path.join(out_root, "night_owl_alerts"), ALERTS)
 
 
 # Songs and hours

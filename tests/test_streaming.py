@@ -59,3 +59,14 @@ def test_genre_loyalty_scores_as_plays_arrive(spark, taste):
 def test_user_genre_counts_as_plays_arrive(spark, taste):
     (plays, out), tracks = taste
     assert normalized(st.read_user_genre_counts(spark, out).collect()) == normalized(op.user_genre_counts(plays, tracks).collect())
+
+
+def test_night_owl_alerts_as_plays_arrive(spark):
+    plays, out = run_twice(spark, st.start_night_owl_alerts)
+    times = {}
+    for row in plays.orderBy("received_at").collect():
+        times.setdefault(row.user_id, []).append(row.received_at)
+    want = {(user, at[9]) for user, at in times.items() if user and len(at) >= 10}
+    got = st.read_night_owl_alerts(spark, out).collect()
+    assert {user for user, _ in want} == {"ann", "bob"}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
