@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from encore.sources import column_types, read_inferred, read_text_columns
+from encore.sources import column_types, read_inferred, read_text_columns, write_csv
 
 # Made-up values: each column has one value that rules out the type before.
 LINES = '''id,big,share,at,seen,note,none
@@ -25,3 +25,10 @@ def test_types_of_a_csv_file(spark, tmp_path):
     rows = read_inferred(spark, str(path)).collect()
     assert rows[1]["note"] == 'two\nlines, "quoted"' and rows[1]["id"] == -2
     assert rows[1]["at"] == dt.datetime(2025, 3, 1, 10, 0, 0, 250000)
+
+
+def test_a_long_partition_is_written_as_files_for_several_tasks(spark, tmp_path):
+    write_csv(spark.range(25).coalesce(1), str(tmp_path / "t"), rows_per_file=10)
+    raw = read_text_columns(spark, str(tmp_path / "t"))
+    assert len(raw.inputFiles()) == 3
+    assert sorted(int(r["id"]) for r in raw.collect()) == list(range(25))
