@@ -44,19 +44,44 @@ def best_songs(plays, tracks, n, random_plays):
     return out
 
 
-@pytest.mark.parametrize("plays_per_task", [1_000_000, 20])
-def test_best_of_all_open_songs(spark, plays_per_task):
+def made_up_plays():
+    """Made-up listeners, among them one who knows nearly all songs, and a catalog with repeated songs."""
     random = Random(3)
     tracks = [(f"s{i:02}", random.choice(["pop", "rock", "jazz", None])) for i in range(40)] + [("s01", "zouk"), ("s02", "pop"), ("s02", "pop")]
     plays = [(f"u{random.randrange(25)}", f"s{int(random.random() ** 2 * 44):02}", f"2025-03-{random.choice([10, 24, 25, 26])} 10:00:00") for _ in range(400)]
     plays += [("everything", f"s{i:02}", "2025-03-01 00:00:00") for i in range(36)]  # four songs are left
     plays += [("unknown only", None, "2025-03-01 00:00:00"), ("late", "s01", "2025-03-25 00:00:00"), (None, "s01", "2025-03-01 00:00:00")]
+    return plays, tracks
+
+
+def recommended(spark, plays, tracks, **options):
     listens = spark.createDataFrame([(*p, 1) for p in plays], "user_id string, song_id string, timestamp string, duration_sec int")
     catalog = spark.createDataFrame(tracks, "song_id string, genre string")
-    got = {(r.user_id, r.rank): r.song_id for r in op.song_recommendations(listens, catalog, DAY, n=6, plays_per_task=plays_per_task).collect()}
+    return op.song_recommendations(listens, catalog, DAY, n=6, **options)
+
+
+@pytest.mark.parametrize("plays_per_task", [1_000_000, 20])
+def test_best_of_all_open_songs(spark, plays_per_task):
+    plays, tracks = made_up_plays()
+    got = {(r.user_id, r.rank): r.song_id for r in recommended(spark, plays, tracks, plays_per_task=plays_per_task).collect()}
+    assert got == best_songs(plays, tracks, 6, 5)
+
+
+def test_best_songs_at_later_places(spark):
+    plays, tracks = made_up_plays()
+    got = {(r.user_id, r.rank): r.song_id for r in recommended(spark, plays, tracks, first_places=4).collect()}
     assert got == best_songs(plays, tracks, 6, 5)
 
 
+def test_candidates_are_not_shuffled(spark):
+    """A listener's candidates, many times the listeners, are reduced to the best before any shuffle."""
+    plan = recommended(spark, *made_up_plays())._jdf.queryExecution().executedPlan().toString()
+    first = plan[plan.index("BroadcastHashJoin [shelf") :]
+    above = plan[: plan.index("BroadcastHashJoin [shelf")]
+    assert above.count("Window [row_number()") == 2 and above.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning(user_id" in first
+
+
 def test_more_hits_than_the_most_played_songs(spark, sf01):
     listens, tracks = load(spark, sf01, "listens"), load(spark, sf01, "tracks")
     rows = op.timed_listens(listens).where("user_id IS NOT NULL").selectExpr("user_id", "song_id", f"ts < '{DAY}' AS known").collect()
