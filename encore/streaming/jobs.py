@@ -190,12 +190,7 @@ def start_genre_taste(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = with_copies(batch, copies).groupBy("user_id", "genre").agg(F.sum("copies").alias("plays"))
-        previous = counts_table.read(batch.sparkSession, before=batch_id)
-        # One shuffle by listener serves the counts and the favourites.
-        both = previous.withColumn("changed", F.lit(False)).unionByName(added.withColumn("changed", F.lit(True)))
-        counts = both.repartition("user_id").groupBy("user_id", "genre").agg(F.sum("plays").alias("plays"), F.max("changed").alias("changed"))
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        counts_table.upsert(counts.where("changed"), batch_id)
+        counts = counts_table.add(added, batch_id)
         listeners = counts.groupBy("user_id").agg(
             best_of("plays", "genre").alias("best"), F.sum("plays").alias("total"), F.max("changed").alias("changed")
         )

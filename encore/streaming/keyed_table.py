@@ -6,8 +6,9 @@ import time
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -46,46 +47,35 @@ def write_batch(df: DataFrame, path: str, batch_id: int, snapshot: bool = False)
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{path}/{BATCH}={int(batch_id)}/{ATTEMPT}={attempt}")
     commit = [(int(batch_id), attempt, time.time_ns(), bool(snapshot))]
-    df.sparkSession.createDataFrame(commit, COMMIT_SCHEMA).write.mode("append").parquet(
+    df.sparkSession.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{path}/{COMMITS}"
     )
 
 
-def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+def _commits(spark: SparkSession, path: str) -> dict[int, Row]:
+    """The last committed attempt of each micro-batch, by batch id.
+
+    One small row per micro-batch comes to the driver, which then names the folders to
+    read.  A plan that read the log itself would lose its cached rows at every commit.
+    """
     try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/{COMMITS}")
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/{COMMITS}").collect()
     except AnalysisException:
-        return None
-    return commits.groupBy(BATCH).agg(
-        F.max_by(F.struct(ATTEMPT, "snapshot"), "committed_ns").alias("last")
-    ).select(BATCH, F.col("last").getField(ATTEMPT).alias(ATTEMPT), F.col("last").getField("snapshot").alias("snapshot"))
-
-
-def read_batches(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    before: int | None = None,
-    since: int | None = None,
-) -> DataFrame:
-    """Rows of the committed micro-batches at ``path`` with their ``batch_id``.
-
-    ``since`` and ``before`` bound the batch ids (inclusive and exclusive) and
-    prune folders before anything is read.
-    """
-    stored = StructType(
-        schema.fields + [StructField(BATCH, LongType(), True), StructField(ATTEMPT, StringType(), True)]
-    )
-    commits = _commits(spark, path)
-    if commits is None:
-        return spark.createDataFrame([], stored).drop(ATTEMPT)
-    data = spark.read.schema(stored).parquet(path)
-    for bound in (since, before):
-        if bound is None:
-            continue
-        keep = (F.col(BATCH) >= bound) if bound is since else (F.col(BATCH) < bound)
-        data, commits = data.where(keep), commits.where(keep)
-    return data.join(commits.select(BATCH, ATTEMPT), [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+        return {}
+    return {c[BATCH]: c for c in sorted(commits, key=lambda c: c["committed_ns"])}
+
+
+def _read(spark: SparkSession, path: str, schema: StructType, commits: list[Row]) -> DataFrame:
+    stored = StructType([*schema.fields, StructField(BATCH, LongType(), True)])
+    if not commits:
+        return spark.createDataFrame([], stored)
+    folders = [f"{path}/{BATCH}={c[BATCH]}/{ATTEMPT}={c[ATTEMPT]}" for c in commits]
+    return spark.read.schema(stored).option("basePath", path).parquet(*folders).select(stored.names)
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of the committed micro-batches at ``path`` with their ``batch_id``."""
+    return _read(spark, path, schema, list(_commits(spark, path).values()))
 
 
 class KeyedTable:
@@ -113,12 +103,15 @@ class KeyedTable:
         self.values = [f.name for f in schema.fields if f.name not in self.keys]
         self.compact_every = compact_every
 
+    def _is_snapshot(self, batch_id: int) -> bool:
+        return bool(self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Write the new rows of changed keys as micro-batch ``batch_id``."""
-        columns = [f.name for f in self.schema.fields]
+        columns = self.schema.names
         rows = rows.select(columns)
         batch_id = int(batch_id)
-        if not (self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0):
+        if not self._is_snapshot(batch_id):
             write_batch(rows, self.path, batch_id)
             return
         previous = self.read(rows.sparkSession, before=batch_id).alias("p")
@@ -127,21 +120,34 @@ class KeyedTable:
         )
         write_batch(unchanged.select(columns).unionByName(rows), self.path, batch_id, snapshot=True)
 
-    def _last_snapshot(self, spark: SparkSession, before: int | None) -> int | None:
-        if not self.compact_every or (before is not None and before <= self.compact_every):
-            return None  # no snapshot can exist yet: skip the lookup job
-        commits = _commits(spark, self.path)
-        if commits is None:
-            return None
-        snapshots = commits.where(F.col("snapshot"))
-        if before is not None:
-            snapshots = snapshots.where(F.col(BATCH) < before)
-        return snapshots.agg(F.max(BATCH)).first()[0]
+    def add(self, delta: DataFrame, batch_id: int) -> DataFrame:
+        """Add the counts in ``delta`` to the stored ones as micro-batch ``batch_id``.
+
+        Returns the whole table as it then stands, with ``changed`` telling the keys that are in
+        ``delta``; it stays cached until ``unpersist()``.  Stored rows and ``delta`` meet in one
+        aggregate, dealt out by the first key, so results per first key need no further shuffle.
+        """
+        batch_id = int(batch_id)
+        stored = self.changes(delta.sparkSession, before=batch_id)
+        both = stored.unionByName(delta.withColumn(BATCH, F.lit(None).cast("bigint")))
+        is_new = F.col(BATCH).isNull()
+
+        def total(value: str) -> Column:
+            before, new = F.max_by(value, BATCH), F.sum(F.when(is_new, F.col(value)))
+            return F.coalesce(before + new, before, new).alias(value)
+
+        table = both.repartition(self.keys[0]).groupBy(*self.keys).agg(*map(total, self.values), F.max(is_new).alias("changed"))
+        table = table.persist(StorageLevel.MEMORY_AND_DISK)
+        snapshot = self._is_snapshot(batch_id)
+        rows = table if snapshot else table.where("changed")
+        write_batch(rows.select(self.schema.names), self.path, batch_id, snapshot)
+        return table
 
     def changes(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Committed rows with their batch id, from the last snapshot before ``before``."""
-        since = self._last_snapshot(spark, before)
-        return read_batches(spark, self.path, self.schema, before=before, since=since)
+        commits = [c for b, c in _commits(spark, self.path).items() if before is None or b < before]
+        since = max((c[BATCH] for c in commits if c["snapshot"]), default=0)
+        return _read(spark, self.path, self.schema, [c for c in commits if c[BATCH] >= since])
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The latest row per key, optionally as it stood before batch ``before``.
@@ -152,10 +158,9 @@ class KeyedTable:
         changes = self.changes(spark, before)
         if not self.values:
             return changes.select(*self.keys).distinct()
-        latest = F.max_by(F.struct(*self.values), F.col(BATCH)).alias("latest")
-        return changes.groupBy(*self.keys).agg(latest).select(
-            *self.keys, *[F.col("latest").getField(v).alias(v) for v in self.values]
-        )
+        # A key has one row per batch, so all values come from the same row; numbers by
+        # themselves, unlike a struct of them, are aggregated without sorting.
+        return changes.groupBy(*self.keys).agg(*[F.max_by(v, BATCH).alias(v) for v in self.values])
 
 
 def add_counts(previous: DataFrame, delta: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from collections import Counter
 
 from encore.streaming.keyed_table import KeyedTable, add_counts
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -37,6 +38,32 @@ def test_upserts_replays_and_compaction(spark):
     assert len(glob.glob(os.path.join(table.path, "batch_id=0", "attempt=*"))) == 2
 
 
+def test_added_counts_across_replays_and_snapshots(spark):
+    table = KeyedTable(os.path.join(tempfile.mkdtemp(prefix="encore-keyed-"), "t"), ["k"], SCHEMA, compact_every=2)
+    expected: Counter = Counter()
+    for batch_id, rows in enumerate([{"a": 1, None: 5}, {"b": 2, "a": 1}, {"a": 3}, {None: 4, "c": 1}]):
+        delta = spark.createDataFrame(list(rows.items()), SCHEMA)
+        table.add(delta, batch_id).unpersist()
+        current = table.add(delta, batch_id)  # a replayed batch counts once
+        expected.update(rows)
+        assert {r["k"]: (r["v"], r["changed"]) for r in current.collect()} == {k: (v, k in rows) for k, v in expected.items()}
+        assert {r["k"]: r["v"] for r in table.read(spark).collect()} == expected
+        current.unpersist()
+
+
+def test_a_commit_keeps_cached_rows(spark):
+    """Rows read from the table and cached are not computed again because a batch was committed."""
+    table = KeyedTable(os.path.join(tempfile.mkdtemp(prefix="encore-keyed-"), "t"), ["k"], SCHEMA)
+    table.upsert(spark.createDataFrame([("a", 1)], SCHEMA), 0)
+    before = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    rows = table.read(spark).persist()
+    rows.count()
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) - before
+    table.upsert(spark.createDataFrame([("a", 2)], SCHEMA), 1)
+    assert cached and cached <= set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    rows.unpersist()
+
+
 def test_add_counts_merges_null_keys(spark):
     schema = StructType([StructField("u", StringType()), StructField("g", StringType()), StructField("n", LongType())])
     previous = spark.createDataFrame([("x", None, 2), (None, "Pop", 1), ("y", "Rock", 9)], schema)
