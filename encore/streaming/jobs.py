@@ -41,13 +41,13 @@ from pyspark.sql.types import (
 
 from encore.functions import best_of
 from encore.operators import with_title_artist
-from encore.operators.catalog import bucketed_copies, partitioned_copies, weighted, with_copies
+from encore.operators.catalog import bucketed_copies, partitioned_copies, with_copies
 from encore.operators.charts import spine
 from encore.operators.prepare import LISTEN_COLUMNS, timed_listens, with_play_hour
 from encore.params import DEFAULTS, AnalysisParams
 from encore.plans.reports import analysis_results, write_results
 from encore.sources import schemas
-from encore.streaming.keyed_table import BATCH, KeyedTable, add_counts, read_batches, write_batch
+from encore.streaming.keyed_table import BATCH, KeyedTable, read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -429,15 +429,9 @@ def start_incremental_report(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = with_play_hour(batch, params.night_start, params.night_end).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        per_user_song = rows.groupBy("user_id", "song_id").agg(F.count("*").alias("n"))
-        genre_delta = (
-            with_copies(per_user_song, copies)
-            .groupBy("user_id", "genre")
-            .agg(F.sum(weighted("n")).alias("plays"))
-        )
+        rows = with_play_hour(batch, params.night_start, params.night_end)
+        rows = rows.select("user_id", "song_id", "duration_sec", "is_night").persist(StorageLevel.MEMORY_AND_DISK)
+        genre_delta = with_copies(rows.select("user_id", "song_id"), copies).groupBy("user_id", "genre").agg(F.sum("copies").alias("plays"))
         song_delta = rows.groupBy("song_id").agg(
             F.count("*").alias("play_count"),
             F.sum(F.col("duration_sec").cast("double")).alias("duration_sum"),
@@ -447,21 +441,15 @@ def start_incremental_report(
             F.count_if(F.col("is_night")).alias("night_play_count"),
             F.count("*").alias("all_plays"),
         )
-        for table, delta, sums in (
-            (genre_table, genre_delta, ["plays"]),
-            (song_table, song_delta, ["play_count", "duration_sum", "duration_n"]),
-            (night_table, night_delta, ["night_play_count", "all_plays"]),
-        ):
-            previous = table.read(spark, before=batch_id)
-            table.upsert(add_counts(previous, delta, table.keys, sums), batch_id)
-        rows.unpersist()
-        # Each aggregate is read once per batch and shared by the results derived from it.
+        # Each aggregate is merged once per batch and shared by the results derived from it.
         current = [
-            t.read(spark).persist(StorageLevel.MEMORY_AND_DISK)
-            for t in (genre_table, song_table, night_table)
+            table.add(delta, batch_id)
+            for table, delta in ((genre_table, genre_delta), (song_table, song_delta), (night_table, night_delta))
         ]
+        rows.unpersist()
         try:
-            write_results(spark, results_from_aggregates(*current, tracks, params), results_root, "folder")
+            results = results_from_aggregates(*[t.drop("changed") for t in current], tracks, params)
+            write_results(spark, results, results_root, "folder")
         finally:
             for table in current:
                 table.unpersist()
