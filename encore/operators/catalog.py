@@ -100,7 +100,9 @@ def bucketed_copies(
     spark = tracks.sparkSession
     if not spark.catalog.tableExists(table):
         count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = catalog_copies(tracks, *attributes).write.bucketBy(count, "song_id").sortBy("song_id")
+        # One task, and so one file, per bucket: every later join opens all of them.
+        copies = catalog_copies(tracks, *attributes).repartition(count, "song_id")
+        writer = copies.write.bucketBy(count, "song_id").sortBy("song_id")
         if path:
             writer = writer.option("path", path)
         writer.saveAsTable(table)

@@ -191,7 +191,9 @@ def start_genre_taste(
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = with_copies(batch, copies).groupBy("user_id", "genre").agg(F.sum("copies").alias("plays"))
         counts = counts_table.add(added, batch_id)
-        listeners = counts.groupBy("user_id").agg(
+        # The favourite, being text, is found by sorting; user ids, much alike at the start, are slow
+        # to compare, so a hash of them is sorted first.
+        listeners = counts.groupBy(F.xxhash64("user_id"), "user_id").agg(
             best_of("plays", "genre").alias("best"), F.sum("plays").alias("total"), F.max("changed").alias("changed")
         )
         favorites_table.upsert(listeners.where("changed").select("user_id", "best.genre", "best.plays", "total"), batch_id)

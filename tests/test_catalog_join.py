@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators.catalog import join_catalog
+from encore.operators.catalog import bucketed_copies, join_catalog
 
 
 @pytest.fixture
@@ -40,3 +43,12 @@ def test_no_task_meets_all_plays_of_a_hot_song(shuffled):
 
     assert largest(50_000) >= 18_000
     assert largest(200) <= 2_000
+
+
+def test_bucketed_catalog_has_one_file_per_bucket(shuffled):
+    """Every micro-batch opens all files of the catalog, so their number must not grow with the tasks that wrote it."""
+    tracks = shuffled.range(2_000).selectExpr("concat('s', id % 1900) AS song_id", "if(id % 3 = 0, 'pop', 'rock') AS genre")
+    folder = tempfile.mkdtemp(prefix="encore-catalog-")
+    copies = bucketed_copies(tracks, f"encore_test_{uuid.uuid4().hex}", "genre", buckets=4, path=f"{folder}/copies")
+    assert len(copies.inputFiles()) == 4
+    assert copies.agg(F.sum("copies")).first()[0] == 2_000
